@@ -53,7 +53,7 @@ def is_weekend(ts: Column) -> Column:
 
 def daypart(ts: Column) -> Column:
     labels = F.array(*[F.lit(x) for x in DAYPART_BY_HOUR])
-    return F.element_at(labels, F.hour(ts) + 1)
+    return F.when(ts.isNotNull(), F.element_at(labels, F.hour(ts) + 1))
 
 
 def holiday(ts: Column, fixed=None, by_weekday=None) -> Column:
