@@ -19,12 +19,15 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when a count proves it has at most ``max_rows``.
 
-    The count reads the lookup once more (it is cached for the join), which
-    is cheap next to the fact table it is joined with.
+    The lookup is persisted while it is counted, so the join that follows
+    reads the cached rows instead of computing the lookup a second time.
     """
-    n = df.limit(max_rows + 1).count()
+    from pyspark import StorageLevel
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = cached.limit(max_rows + 1).count()
     if n <= max_rows:
-        return F.broadcast(df)
+        return F.broadcast(cached)
+    cached.unpersist()
     return df
 
 

@@ -43,3 +43,30 @@ def first_by(values: list[Column], order: list[list[Column]]) -> Column:
     key = F.struct(*[f.alias(f"k{i}") for i, f in enumerate(
         [f for group in order for f in group])])
     return F.min_by(F.struct(*values), key)
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str = "ROW_NUMBER") -> DataFrame:
+    """Exact 1-based row number over the whole frame under ``order``.
+
+    A window without partitions would move every row into one task.  Instead
+    the rows are range-partitioned by ``order`` and numbered inside each
+    partition; a tiny table of partition sizes turns that into a global
+    number.  The sorted rows are checkpointed first so both passes see the
+    same partitions.
+    """
+    from airtime.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    pid, local = "__pid", "__mid"
+    spark = df.sparkSession
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key, "true")
+    sorted_rows = (df.orderBy(*order).withColumn(pid, F.spark_partition_id())
+                   .withColumn(local, F.monotonically_increasing_id()))
+    sorted_rows = sorted_rows.checkpoint(eager=True)
+    sizes = sorted_rows.groupBy(pid).agg(F.count(F.lit(1)).alias("__n"), F.min(local).alias("__first"))
+    before_me = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(pid, "__first", F.coalesce(F.sum("__n").over(before_me), F.lit(0)).alias("__off"))
+    spark.conf.set(key, before)
+    out = sorted_rows.join(F.broadcast(offsets), pid)
+    return out.withColumn(name, (F.col("__off") + F.col(local) - F.col("__first") + 1).cast("bigint")).drop(
+        pid, local, "__off", "__first")

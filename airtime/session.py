@@ -66,3 +66,15 @@ def ensure_local_dir(path: str) -> None:
         path = path[5:]
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
+
+
+def cut_lineage(df):
+    """Materialise a derived table in the checkpoint folder and return it.
+
+    Used for small tables that many later steps reuse (the series corpus,
+    factor tables between iterations): later plans start from the written
+    files, and a lost executor does not force a recomputation from the raw
+    inputs.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
