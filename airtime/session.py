@@ -44,9 +44,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or keep streaming state write below it, so the
     files survive the loss of any executor.  The setting must exist.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder")

@@ -19,8 +19,8 @@ def spark():
     from airtime.session import get_session
     extra = {"spark.driver.memory": "8g"}
     session = get_session("airtime-tests", master="local[8]", shuffle_partitions=8, extra=extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="airtime-ckpt-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="airtime-ckpt-"))
     yield session
 
 
