@@ -73,7 +73,8 @@ def type_catalogue(raw: DataFrame) -> DataFrame:
 def read_catalogue_csv(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """Read the dump as CSV with its declared all-text schema (no inference)."""
     return (spark.read.schema(RAW_SCHEMA).option("header", str(header).lower())
-            .option("nullValue", None).csv(path))
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+            .csv(path))
 
 
 def ingest_catalogue(spark: SparkSession, raw: DataFrame, out_path: str) -> dict:

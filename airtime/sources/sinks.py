@@ -22,7 +22,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, quote: bool = True,
     """Export as CSV with a header; quoting can be switched off."""
     if single_file:
         df = df.coalesce(1)
-    writer = df.write.mode(mode).option("header", str(header).lower())
+    writer = (df.write.mode(mode).option("header", str(header).lower())
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     if not quote:
         writer = writer.option("quote", "").option("escape", "")
     writer.csv(path)

@@ -96,3 +96,10 @@ class Tables:
     def person_names(self) -> DataFrame:
         from airtime.sources.titles import type_person_names
         return type_person_names(self.raw("person_names"))
+
+
+def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], query: str) -> DataFrame:
+    """Register each frame as a temporary view under its name and run ``query``."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(query)
