@@ -313,6 +313,34 @@ def top_programmes(events: DataFrame, catalogue: DataFrame, n: int = 50) -> Data
             .unionByName(ranked(no_parent, "NO_PARENT", [F.col("ITEM").asc()])))
 
 
+def daypart_audience(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Viewers, events and watched hours per event day, daypart of the tune
+    (from its time of day) and programme category name.
+
+    Re-sent copies of an event count once; events on invalid dates are left
+    out; a programme takes its smallest known category, UNKNOWN without one.
+    """
+    from airtime.functions.calendar import DAYPART_BY_HOUR
+    from airtime.functions.codes import category_name
+    from airtime.plans.preference import EVENT_KEY
+    labels = F.array(*[F.lit(x) for x in DAYPART_BY_HOUR])
+    ev = events.select(*EVENT_KEY).distinct().select(
+        "SK_DEVICE_ID", "PROGRAM_ID", date_from_int(F.col("EVENT_DATE")).alias("EVENT_DAY"),
+        F.element_at(labels, (F.col("EVENT_TIME") / 3600).cast("int") % 24 + 1).alias("DAYPART"),
+        non_negative(F.col("DURATION")).alias("_d")).where(F.col("EVENT_DAY").isNotNull())
+    cats = (catalogue.where(F.col("CATEGORY_ID").isNotNull()).groupBy("PROGRAM_ID")
+            .agg(F.min("CATEGORY_ID").alias("_c")))
+    joined = lookup_join(ev, cats, "PROGRAM_ID", "left")
+    return (joined.groupBy("EVENT_DAY", "DAYPART", category_name(F.col("_c")).alias("CATEGORY"))
+            .agg(F.count_distinct("SK_DEVICE_ID").alias("VIEWERS"), F.count(F.lit(1)).alias("EVENTS"),
+                 (F.sum("_d") / 3600.0).alias("WATCH_HOURS")))
+
+
+def run_daypart_audience(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return daypart_audience(t.tuning_events, t.catalogue)
+
+
 # ---------------------------------------------------------------------------
 # Runners.
 
@@ -571,3 +599,18 @@ UNION ALL SELECT 'LONGEST', CAST(row_number() OVER (ORDER BY v DESC, item) AS IN
   CAST(v AS BIGINT) FROM b
 UNION ALL SELECT 'NO_PARENT', CAST(row_number() OVER (ORDER BY v DESC, item) AS INTEGER), item,
   CAST(v AS BIGINT) FROM c) WHERE RANK <= 50"""
+
+# Viewers, events and hours per event day, daypart and category.
+DAYPART_AUDIENCE_SQL = f"""WITH cat AS ({_CAT}),
+c AS (SELECT PROGRAM_ID, min(CATEGORY_ID) AS c FROM cat WHERE CATEGORY_ID IS NOT NULL GROUP BY PROGRAM_ID),
+e AS (SELECT DISTINCT SK_DEVICE_ID, PROGRAM_ID, EVENT_DATE, EVENT_TIME, DURATION, SURFTIME, EVENT_TYPE,
+  SK_DAYPART_ID FROM tuning_events),
+d AS (SELECT e.SK_DEVICE_ID, {_DAY} AS EVENT_DAY, CAST(floor(EVENT_TIME / 3600) AS INTEGER) % 24 AS h,
+  CASE WHEN DURATION > 0 THEN DURATION ELSE 0 END AS dur, c.c FROM e LEFT JOIN c ON e.PROGRAM_ID = c.PROGRAM_ID)
+SELECT EVENT_DAY, CASE WHEN h BETWEEN 1 AND 5 THEN 'OVERNIGHT' WHEN h BETWEEN 6 AND 10 THEN 'MORNING'
+    WHEN h BETWEEN 11 AND 15 THEN 'DAY' WHEN h BETWEEN 16 AND 18 THEN 'FRINGE' WHEN h BETWEEN 19 AND 22 THEN 'PRIME'
+    ELSE 'LATE' END AS DAYPART,
+  CASE c WHEN 1 THEN 'MOVIES' WHEN 2 THEN 'SPORTS' WHEN 3 THEN 'KIDS' WHEN 4 THEN 'NEWS' WHEN 5 THEN 'LIFESTYLE'
+    WHEN 8 THEN 'FOOD' WHEN 9 THEN 'MUSIC' ELSE 'UNKNOWN' END AS CATEGORY,
+  count(DISTINCT SK_DEVICE_ID) AS VIEWERS, count(*) AS EVENTS, sum(dur) / 3600.0 AS WATCH_HOURS
+FROM d WHERE EVENT_DAY IS NOT NULL GROUP BY ALL"""

@@ -19,6 +19,7 @@ CASES = [
     ("stage_counts", a.run_stage_counts, a.STAGE_COUNTS_SQL),
     ("reconcile_devices", a.run_reconcile_devices, a.RECONCILE_DEVICES_SQL),
     ("top_programmes", a.run_top_programmes, a.TOP_PROGRAMMES_SQL),
+    ("daypart_audience", a.run_daypart_audience, a.DAYPART_AUDIENCE_SQL),
 ]
 
 
