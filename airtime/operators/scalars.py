@@ -1,7 +1,8 @@
 """Attaching one-row aggregates (totals, global statistics) to every row.
 
-The one-row side is broadcast and matched on a constant key, so the large
-side is never shuffled and no Cartesian product is planned.
+The one-row frame becomes a scalar subquery: Spark computes it once, in its
+own small job, and inlines the value into the projection of the large side,
+so no join (and no Cartesian product) is planned.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    key = "__one"
-    return (df.withColumn(key, F.lit(1))
-            .join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key))
+    """``df`` with every column of the one-row frame ``one_row`` added."""
+    packed = one_row.select(F.struct(*[F.col(f"`{c}`") for c in one_row.columns]).alias("_v")).scalar()
+    return df.withColumn("__scalars", packed).select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        *[F.col("__scalars")[c].alias(c) for c in one_row.columns])

@@ -63,7 +63,7 @@ def campaign_reach(impressions: DataFrame, campaigns: DataFrame, catalogue: Data
     to those before the small campaign-title-network map is joined on.
     """
     titles = (campaigns.select("CAMPAIGN_ID", "PROGRAM_ID")
-              .join(catalogue.select("PROGRAM_ID", "MASTER_TITLE", "PROGRAM_SOURCE_ID"), "PROGRAM_ID")
+              .join(catalogue.select("PROGRAM_ID", "MASTER_TITLE", "PROGRAM_SOURCE_ID").distinct(), "PROGRAM_ID")
               .join(channels.select(F.col("SOURCE_ID").alias("PROGRAM_SOURCE_ID"), "NETWORK"),
                     "PROGRAM_SOURCE_ID")
               .select(F.col("CAMPAIGN_ID").alias("AD_ID"), "MASTER_TITLE", "NETWORK").distinct())

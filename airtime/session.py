@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,13 +57,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/airtime/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_local_dir(path: str) -> None:
-    """Create a folder when the path is on the local file system."""
-    if path.startswith("file:"):
-        path = path[5:]
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-
 
 def cut_lineage(df):
     """Materialise a derived table in the checkpoint folder and return it.

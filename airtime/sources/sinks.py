@@ -33,8 +33,9 @@ def write_partitioned(df: DataFrame, path: str, by: list[str],
                       dynamic: bool = True) -> None:
     """Lay a fact table out in ``by`` folders.
 
-    Rows are first hash-partitioned on the folder keys so each folder gets
-    few files.  With ``dynamic`` the overwrite replaces only the folders
+    Rows are first rebalanced on the folder keys so each folder gets few
+    files, while adaptive execution splits a hot folder's rows over several
+    tasks instead of one.  With ``dynamic`` the overwrite replaces only the folders
     present in ``df``; every other folder stays as it was.  Spark writes each
     task's files to a staging area and moves them at job commit, so a failed
     or stopped run leaves no partial folder behind.
@@ -44,7 +45,7 @@ def write_partitioned(df: DataFrame, path: str, by: list[str],
     before = spark.conf.get(key, "static")
     spark.conf.set(key, "dynamic" if dynamic else "static")
     try:
-        (df.repartition(*by).write.mode("overwrite").partitionBy(*by)
+        (df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by)
          .parquet(path))
     finally:
         spark.conf.set(key, before)
