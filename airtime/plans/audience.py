@@ -426,7 +426,7 @@ def run_top_programmes(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results written as DuckDB SQL, for the tests.
 
 _DAY = "try_strptime(CAST(EVENT_DATE AS VARCHAR), '%Y%m%d')::DATE"
 

@@ -161,7 +161,7 @@ def run_population_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results written as DuckDB SQL, for the tests.
 
 _SLOTS = """s AS (SELECT DISTINCT c.PROGRAM_ID, c.EFFECTIVE_DATE, p.EVENT_DATE, p.RUNTIME
   FROM ad_campaigns c JOIN cat p ON c.PROGRAM_ID = p.PROGRAM_ID

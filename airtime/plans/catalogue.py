@@ -335,7 +335,7 @@ def run_catalogue_batch_overlap(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results written as DuckDB SQL, for the tests.
 
 def _cat(extra: str = "") -> str:
     return f"WITH cat AS ({CATALOGUE_INGEST_SQL}){extra}\n"

@@ -171,7 +171,7 @@ def run_preference_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results written as DuckDB SQL, for the tests.
 
 _BASICS = """tb AS (SELECT tconst, titleType, primaryTitle, originalTitle,
   CASE WHEN regexp_full_match(startYear, '-?[0-9]+') THEN TRY_CAST(startYear AS INTEGER) END AS startYear,

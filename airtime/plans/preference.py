@@ -294,7 +294,7 @@ def build_preference_tables(spark: SparkSession, root: str, out: str) -> DataFra
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the raw tables as views) for the tests.
+# The same results written as DuckDB SQL over the raw tables, for the tests.
 
 def _sql_calendar(ts: str, rt: str) -> str:
     end = f"({ts} + to_seconds({rt}))"

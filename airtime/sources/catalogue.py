@@ -115,6 +115,6 @@ def _typed_catalogue_select() -> str:
 
 
 # DuckDB SQL of every catalogue row typed (not deduplicated), and of the
-# typed, distinct catalogue table; other reference queries build on these.
+# typed, distinct catalogue table; the other test queries build on these.
 CATALOGUE_ROWS_SQL = _typed_catalogue_select()
 CATALOGUE_INGEST_SQL = f"SELECT DISTINCT * FROM (\n{CATALOGUE_ROWS_SQL}\n)"
