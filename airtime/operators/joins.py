@@ -11,21 +11,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest lookup, in rows, that is shipped whole to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest lookup shipped whole to every executor: at most this many rows and
+# about this many bytes, by the estimated row width of its schema.
+BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
+
+# Estimated in-memory bytes of one value of each type (strings and nested
+# values by a typical size; very long texts are not expected in lookups).
+_WIDTHS = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4,
+           T.FloatType: 4, T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8,
+           T.TimestampNTZType: 8, T.StringType: 48}
+
+
+def row_width(schema: T.StructType) -> int:
+    """Estimated bytes per row: fixed widths, 48 per string, 128 per nested value."""
+    return 16 + sum(_WIDTHS.get(type(f.dataType), 128) for f in schema.fields)
+
+
+def row_limit(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> int:
+    return max(1, min(max_rows, BROADCAST_BYTE_LIMIT // row_width(df.schema)))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when a count proves it has at most ``max_rows``.
+    """Mark ``df`` for broadcast when a count proves it is within the row limit
+    (``max_rows``, lowered so that rows x estimated width stay under the byte
+    budget).
 
     The lookup is persisted while it is counted, so the join that follows
     reads the cached rows instead of computing the lookup a second time.
     """
     from pyspark import StorageLevel
+    limit = row_limit(df, max_rows)
     cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = cached.limit(max_rows + 1).count()
-    if n <= max_rows:
+    n = cached.limit(limit + 1).count()
+    if n <= limit:
         return F.broadcast(cached)
     cached.unpersist()
     return df

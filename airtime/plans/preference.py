@@ -422,7 +422,7 @@ SELECT CAST(SERIES_WATCHED AS BIGINT) AS SERIES_WATCHED, VIEWERS,
 # Confidence weight of each preference cell.
 CONFIDENCE_WEIGHTS_SQL = f"""WITH {_preference_ctes()}
 SELECT "USER", MASTER_TITLE, coalesce(USER_PROGRAM_PREFERANCE_METRIC, 0.0) AS R,
-  CASE WHEN coalesce(USER_PROGRAM_PREFERANCE_METRIC, 0.0) > 0 THEN 1.0 ELSE 0.01 END AS C FROM pref"""
+  CAST(CASE WHEN coalesce(USER_PROGRAM_PREFERANCE_METRIC, 0.0) > 0 THEN 1.0 ELSE 0.01 END AS DOUBLE) AS C FROM pref"""
 
 # Training flags with the most watched title held out.
 HOLD_OUT_ITEMS_SQL = f"""WITH {_preference_ctes()},
