@@ -341,6 +341,60 @@ def run_daypart_audience(spark: SparkSession, root: str) -> DataFrame:
     return daypart_audience(t.tuning_events, t.catalogue)
 
 
+def series_retention(catalogue: DataFrame, events: DataFrame) -> DataFrame:
+    """For each episode with a previous episode: how many devices that tuned to
+    the previous episode also tuned to this one, and that share.
+
+    Both sides are distinct (device, programme) pairs, joined on both keys, so
+    a hit episode's viewers spread over many tasks.
+    """
+    seq = episode_sequence(catalogue).where(F.col("PREV_PROGRAM_ID").isNotNull()).select(
+        "PARENT_PROGRAM_ID", "PROGRAM_ID", "PROGRAM_EPISODE_RANK", "PREV_PROGRAM_ID")
+    ids = seq.select("PROGRAM_ID").unionByName(seq.select(F.col("PREV_PROGRAM_ID").alias("PROGRAM_ID"))).distinct()
+    viewers = semi_filter(events.select("SK_DEVICE_ID", "PROGRAM_ID"), ids, "PROGRAM_ID").distinct()
+    prev = viewers.withColumnRenamed("PROGRAM_ID", "PREV_PROGRAM_ID").join(
+        broadcast_if_small(seq.select("PROGRAM_ID", "PREV_PROGRAM_ID")), "PREV_PROGRAM_ID")
+    kept = prev.join(viewers.withColumn("_seen", F.lit(True)), ["SK_DEVICE_ID", "PROGRAM_ID"], "left")
+    counts = kept.groupBy("PROGRAM_ID").agg(F.count(F.lit(1)).alias("PREV_VIEWERS"),
+                                            F.count("_seen").alias("RETAINED"))
+    out = seq.join(broadcast_if_small(counts), "PROGRAM_ID", "left")
+    prev_n = F.coalesce(F.col("PREV_VIEWERS"), F.lit(0)).cast("bigint")
+    kept_n = F.coalesce(F.col("RETAINED"), F.lit(0)).cast("bigint")
+    return out.select("PARENT_PROGRAM_ID", "PROGRAM_ID", "PROGRAM_EPISODE_RANK", "PREV_PROGRAM_ID",
+                      prev_n.alias("PREV_VIEWERS"), kept_n.alias("RETAINED"),
+                      F.when(prev_n > 0, kept_n / prev_n).alias("RETENTION"))
+
+
+def channel_network_audience(events: DataFrame, catalogue: DataFrame, channels: DataFrame) -> DataFrame:
+    """Viewers, events and watched hours per event day and network.
+
+    Re-sent copies of an event count once; a programme airs on its smallest
+    known source; events without a known network form the null network.
+    """
+    from airtime.plans.preference import EVENT_KEY
+    sources = (catalogue.where(F.col("PROGRAM_SOURCE_ID").isNotNull()).groupBy("PROGRAM_ID")
+               .agg(F.min("PROGRAM_SOURCE_ID").alias("SOURCE_ID")))
+    networks = channels.select("SOURCE_ID", "NETWORK").dropDuplicates(["SOURCE_ID"])
+    prog_net = sources.join(broadcast_if_small(networks), "SOURCE_ID").select("PROGRAM_ID", "NETWORK")
+    ev = events.select(*EVENT_KEY).distinct().select(
+        "SK_DEVICE_ID", "PROGRAM_ID", date_from_int(F.col("EVENT_DATE")).alias("EVENT_DAY"),
+        non_negative(F.col("DURATION")).alias("_d")).where(F.col("EVENT_DAY").isNotNull())
+    joined = lookup_join(ev, prog_net, "PROGRAM_ID", "left")
+    return joined.groupBy("EVENT_DAY", "NETWORK").agg(
+        F.count_distinct("SK_DEVICE_ID").alias("VIEWERS"), F.count(F.lit(1)).alias("EVENTS"),
+        (F.sum("_d") / 3600.0).alias("WATCH_HOURS"))
+
+
+def run_series_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return series_retention(t.catalogue, t.tuning_events)
+
+
+def run_channel_network_audience(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return channel_network_audience(t.tuning_events, t.catalogue, t.channel_sources)
+
+
 # ---------------------------------------------------------------------------
 # Runners.
 
@@ -614,3 +668,27 @@ SELECT EVENT_DAY, CASE WHEN h BETWEEN 1 AND 5 THEN 'OVERNIGHT' WHEN h BETWEEN 6
     WHEN 8 THEN 'FOOD' WHEN 9 THEN 'MUSIC' ELSE 'UNKNOWN' END AS CATEGORY,
   count(DISTINCT SK_DEVICE_ID) AS VIEWERS, count(*) AS EVENTS, sum(dur) / 3600.0 AS WATCH_HOURS
 FROM d WHERE EVENT_DAY IS NOT NULL GROUP BY ALL"""
+
+# Viewers of each episode's previous episode who also watched it.
+SERIES_RETENTION_SQL = f"""WITH cat AS ({_CAT}), {_SEQ},
+s AS (SELECT PARENT_PROGRAM_ID, PROGRAM_ID, PROGRAM_EPISODE_RANK, PREV_PROGRAM_ID FROM seq
+  WHERE PREV_PROGRAM_ID IS NOT NULL),
+v AS (SELECT DISTINCT SK_DEVICE_ID, PROGRAM_ID FROM tuning_events),
+c AS (SELECT s.PROGRAM_ID, count(*) AS pv, count(w.SK_DEVICE_ID) AS kept FROM s
+  JOIN v p ON p.PROGRAM_ID = s.PREV_PROGRAM_ID
+  LEFT JOIN v w ON w.PROGRAM_ID = s.PROGRAM_ID AND w.SK_DEVICE_ID = p.SK_DEVICE_ID GROUP BY s.PROGRAM_ID)
+SELECT s.*, CAST(coalesce(pv, 0) AS BIGINT) AS PREV_VIEWERS, CAST(coalesce(kept, 0) AS BIGINT) AS RETAINED,
+  CASE WHEN coalesce(pv, 0) > 0 THEN CAST(kept AS DOUBLE) / pv END AS RETENTION
+FROM s LEFT JOIN c ON s.PROGRAM_ID = c.PROGRAM_ID"""
+
+# Viewers, events and hours per event day and network.
+CHANNEL_NETWORK_AUDIENCE_SQL = f"""WITH cat AS ({_CAT}),
+src AS (SELECT PROGRAM_ID, min(PROGRAM_SOURCE_ID) AS SOURCE_ID FROM cat WHERE PROGRAM_SOURCE_ID IS NOT NULL
+  GROUP BY PROGRAM_ID),
+net AS (SELECT SOURCE_ID, min(NETWORK) AS NETWORK FROM channel_sources GROUP BY SOURCE_ID),
+pn AS (SELECT src.PROGRAM_ID, net.NETWORK FROM src JOIN net ON src.SOURCE_ID = net.SOURCE_ID),
+e AS (SELECT DISTINCT SK_DEVICE_ID, PROGRAM_ID, EVENT_DATE, EVENT_TIME, DURATION, SURFTIME, EVENT_TYPE,
+  SK_DAYPART_ID FROM tuning_events)
+SELECT {_DAY} AS EVENT_DAY, pn.NETWORK, count(DISTINCT SK_DEVICE_ID) AS VIEWERS, count(*) AS EVENTS,
+  CAST(sum(CASE WHEN DURATION > 0 THEN DURATION ELSE 0 END) AS DOUBLE) / 3600.0 AS WATCH_HOURS
+FROM e LEFT JOIN pn ON e.PROGRAM_ID = pn.PROGRAM_ID WHERE {_DAY} IS NOT NULL GROUP BY ALL"""

@@ -20,6 +20,8 @@ CASES = [
     ("reconcile_devices", a.run_reconcile_devices, a.RECONCILE_DEVICES_SQL),
     ("top_programmes", a.run_top_programmes, a.TOP_PROGRAMMES_SQL),
     ("daypart_audience", a.run_daypart_audience, a.DAYPART_AUDIENCE_SQL),
+    ("series_retention", a.run_series_retention, a.SERIES_RETENTION_SQL),
+    ("channel_network_audience", a.run_channel_network_audience, a.CHANNEL_NETWORK_AUDIENCE_SQL),
 ]
 
 

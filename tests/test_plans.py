@@ -12,7 +12,8 @@ JOBS = [
     audience.run_episode_audience, audience.run_previous_episode_audience, audience.run_genre_profile,
     audience.run_series_ratio_profile, audience.run_series_viewership, audience.run_surf_count_window,
     audience.run_viewer_history, audience.run_reconcile_devices, audience.run_top_programmes,
-    audience.run_daypart_audience, campaigns.run_campaign_reach, campaigns.run_program_ad_features,
+    audience.run_daypart_audience, audience.run_series_retention, audience.run_channel_network_audience,
+    campaigns.run_campaign_reach, campaigns.run_program_ad_features,
     enrichment.run_enrich_series, evaluation.run_recommend_top_m, evaluation.run_reconstruction_error,
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
