@@ -125,6 +125,49 @@ def population_series(head_counts: DataFrame, since: str = "2017-01-01") -> Data
             .orderBy(F.col("SK_SYSTEM_ID").asc_nulls_first(), "START_DATE"))
 
 
+def ad_to_tune_conversion(impressions: DataFrame, campaigns: DataFrame, events: DataFrame,
+                          window_seconds: int = 86400) -> DataFrame:
+    """Per campaign: devices shown one of its ads, and those that tuned to a
+    programme it promotes within ``window_seconds`` after such an impression.
+
+    The time condition is an interval join; it is planned as an equi-join on
+    (device, programme, day bucket), each impression being placed in the
+    buckets its window touches, followed by the exact time filter.
+    """
+    from airtime.functions.calendar import date_from_int
+    days = window_seconds // 86400 + 1
+    placed = (campaigns.where(F.col("PROGRAM_ID").isNotNull())
+              .select(F.col("CAMPAIGN_ID").alias("AD_ID"), "PROGRAM_ID").distinct())
+
+    def stamp(df):
+        day = date_from_int(F.col("EVENT_DATE"))
+        return df.withColumn("_ts", F.timestamp_add("SECOND", F.col("EVENT_TIME"), day.cast("timestamp_ntz"))) \
+                 .where(F.col("_ts").isNotNull())
+    imps = stamp(impressions.select("SK_DEVICE_ID", "AD_ID", "EVENT_DATE", "EVENT_TIME").distinct())
+    shown = lookup_join(imps, placed, "AD_ID").select("SK_DEVICE_ID", "AD_ID", "PROGRAM_ID", "_ts")
+    reach = shown.groupBy("AD_ID").agg(F.count_distinct("SK_DEVICE_ID").alias("SHOWN_DEVICES"))
+    buckets = shown.select("*", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("_k")).withColumn(
+        "_day", F.date_add(F.to_date("_ts"), F.col("_k")))
+    promoted = placed.select("PROGRAM_ID").distinct()
+    tunes = stamp(events.select("SK_DEVICE_ID", "PROGRAM_ID", "EVENT_DATE", "EVENT_TIME").join(
+        broadcast_if_small(promoted), "PROGRAM_ID", "left_semi").distinct()).select(
+        "SK_DEVICE_ID", "PROGRAM_ID", F.col("_ts").alias("_tune"), F.to_date("_ts").alias("_day"))
+    hits = (buckets.join(tunes, ["SK_DEVICE_ID", "PROGRAM_ID", "_day"])
+            .where((F.col("_tune") >= F.col("_ts"))
+                   & (F.col("_tune") <= F.timestamp_add("SECOND", F.lit(window_seconds), F.col("_ts"))))
+            .select("AD_ID", "SK_DEVICE_ID").distinct())
+    converted = hits.groupBy("AD_ID").agg(F.count(F.lit(1)).alias("CONVERTED_DEVICES"))
+    out = reach.join(converted, "AD_ID", "left")
+    conv = F.coalesce(F.col("CONVERTED_DEVICES"), F.lit(0)).cast("bigint")
+    return out.select(F.col("AD_ID").alias("CAMPAIGN_ID"), "SHOWN_DEVICES", conv.alias("CONVERTED_DEVICES"),
+                      (conv / F.col("SHOWN_DEVICES")).alias("CONVERSION_RATE"))
+
+
+def run_ad_to_tune_conversion(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return ad_to_tune_conversion(t.ad_impressions, t.ad_campaigns, t.tuning_events)
+
+
 # ---------------------------------------------------------------------------
 # Runners.
 
@@ -231,3 +274,18 @@ d AS (SELECT SK_SYSTEM_ID, SYSTEM, try_strptime(CAST(S_DATE AS VARCHAR), '%Y%m%d
 SELECT SK_SYSTEM_ID, max(SYSTEM) AS SYSTEM, START_DATE, max(END_DATE) AS END_DATE, max(POPULATION) AS POPULATION
 FROM d WHERE START_DATE >= DATE '2017-01-01' GROUP BY SK_SYSTEM_ID, START_DATE
 ORDER BY SK_SYSTEM_ID NULLS FIRST, START_DATE"""
+
+# Devices shown a campaign's ad, and those tuning to its programme within a day after.
+AD_TO_TUNE_CONVERSION_SQL = """WITH p AS (SELECT DISTINCT CAMPAIGN_ID AS AD_ID, PROGRAM_ID FROM ad_campaigns
+  WHERE PROGRAM_ID IS NOT NULL),
+i AS (SELECT DISTINCT SK_DEVICE_ID, AD_ID, CAST(try_strptime(CAST(EVENT_DATE AS VARCHAR), '%Y%m%d') AS TIMESTAMP)
+  + to_seconds(EVENT_TIME) AS ts FROM ad_impressions),
+s AS (SELECT i.SK_DEVICE_ID, i.AD_ID, p.PROGRAM_ID, i.ts FROM i JOIN p ON i.AD_ID = p.AD_ID WHERE i.ts IS NOT NULL),
+e AS (SELECT DISTINCT SK_DEVICE_ID, PROGRAM_ID, CAST(try_strptime(CAST(EVENT_DATE AS VARCHAR), '%Y%m%d') AS TIMESTAMP)
+  + to_seconds(EVENT_TIME) AS te FROM tuning_events),
+h AS (SELECT DISTINCT s.AD_ID, s.SK_DEVICE_ID FROM s JOIN e ON s.SK_DEVICE_ID = e.SK_DEVICE_ID
+  AND s.PROGRAM_ID = e.PROGRAM_ID AND e.te >= s.ts AND e.te <= s.ts + INTERVAL 86400 SECOND),
+r AS (SELECT AD_ID, count(DISTINCT SK_DEVICE_ID) AS SHOWN_DEVICES FROM s GROUP BY AD_ID),
+c AS (SELECT AD_ID, count(*) AS n FROM h GROUP BY AD_ID)
+SELECT r.AD_ID AS CAMPAIGN_ID, SHOWN_DEVICES, CAST(coalesce(n, 0) AS BIGINT) AS CONVERTED_DEVICES,
+  CAST(coalesce(n, 0) AS DOUBLE) / SHOWN_DEVICES AS CONVERSION_RATE FROM r LEFT JOIN c ON r.AD_ID = c.AD_ID"""

@@ -11,6 +11,7 @@ CASES = [
     ("campaign_lead_time", c.run_campaign_lead_time, c.CAMPAIGN_LEAD_TIME_SQL, False),
     ("campaign_counts", c.run_campaign_counts, c.CAMPAIGN_COUNTS_SQL, False),
     ("population_series", c.run_population_series, c.POPULATION_SERIES_SQL, True),
+    ("ad_to_tune_conversion", c.run_ad_to_tune_conversion, c.AD_TO_TUNE_CONVERSION_SQL, False),
 ]
 
 

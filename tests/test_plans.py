@@ -13,7 +13,7 @@ JOBS = [
     audience.run_series_ratio_profile, audience.run_series_viewership, audience.run_surf_count_window,
     audience.run_viewer_history, audience.run_reconcile_devices, audience.run_top_programmes,
     audience.run_daypart_audience, audience.run_series_retention, audience.run_channel_network_audience,
-    campaigns.run_campaign_reach, campaigns.run_program_ad_features,
+    campaigns.run_campaign_reach, campaigns.run_ad_to_tune_conversion, campaigns.run_program_ad_features,
     enrichment.run_enrich_series, evaluation.run_recommend_top_m, evaluation.run_reconstruction_error,
 ]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
