@@ -126,6 +126,38 @@ def job_series_corpus(spark, src, out):
     _write(resolved.where("MATCH_TYPE = 'MISS'").select("MASTER_KEY"), f"{out}__misses", single_file=True)
 
 
+def job_segments(spark, src, out):
+    from airtime.plans import segments
+    z = segments.run_standardize_profiles(spark, src)
+    labels, centres = segments.assign_segments(z, segments.fit_kmeans(z, 8))
+    _write(labels, f"{out}/segments")
+    segments.save_segment_centres(centres, f"{out}/centres")
+
+
+def job_biased_mf(spark, src, out):
+    from airtime.plans import factors
+    from airtime.plans.preference import run_preference_score
+    pref = run_preference_score(spark, src)
+    model = factors.fit_biased_mf(pref)
+    model.save(out)
+    _write(model.predict(factors.ratings(pref).where("R > 0")), f"{out}/predictions")
+
+
+def job_topics(spark, src, out):
+    from airtime.plans import topics
+    from airtime.plans.text import frequency_vocabulary, tokens_from_tables
+    from airtime.sources.tables import Tables
+    tokens = tokens_from_tables(Tables(spark, src))
+    model = topics.fit_topics(tokens, frequency_vocabulary(tokens))
+    model.save(f"{out}/model")
+    _write(topics.topic_weights(model), f"{out}/weights")
+
+
+def job_preference_features(spark, src, out):
+    from airtime.plans import enrichment
+    _write(enrichment.run_preference_features(spark, src), out)
+
+
 JOBS = {name[4:]: fn for name, fn in list(globals().items()) if name.startswith("job_")}
 
 

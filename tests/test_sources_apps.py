@@ -74,3 +74,17 @@ def test_applications_write_outputs(spark, sf001, tmp_dir):
     assert spark.read.parquet(f"{tmp_dir}/ads/program_ad_features").count() > 0
     apps.JOBS["preference_tables"](spark, sf001, f"{tmp_dir}/pref")
     assert spark.read.parquet(f"{tmp_dir}/pref/preference").count() > 0
+
+
+def test_model_artefacts_round_trip(spark, sf001, tmp_dir):
+    from airtime.plans import topics
+    apps.JOBS["topics"](spark, sf001, f"{tmp_dir}/topics")
+    model = topics.TopicModel.load(spark, f"{tmp_dir}/topics/model")
+    saved = {(r.TOPIC, r.TERM_ID): r.WEIGHT for r in spark.read.parquet(f"{tmp_dir}/topics/weights").collect()}
+    again = {(r.TOPIC, r.TERM_ID): r.WEIGHT for r in topics.topic_weights(model).collect()}
+    assert saved.keys() == again.keys()
+    assert all(abs(saved[k] - again[k]) < 1e-12 for k in saved)
+    apps.JOBS["segments"](spark, sf001, f"{tmp_dir}/seg")
+    centres = spark.read.parquet(f"{tmp_dir}/seg/centres")
+    labels = spark.read.parquet(f"{tmp_dir}/seg/segments")
+    assert {r.SEGMENT for r in labels.select("SEGMENT").distinct().collect()} <= {r.SEGMENT for r in centres.collect()}
