@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtime.functions.calendar import calendar_columns, date_from_int, to_hours
-from airtime.functions.codes import (PROFILE_CATEGORIES, PROFILE_COLUMNS, PROFILE_GENRES,
-                                     full_show_flag, non_negative, surf_flag)
+from airtime.functions.codes import (PROFILE_CATEGORIES, PROFILE_GENRES, full_show_flag,
+                                     non_negative, surf_flag)
 from airtime.operators.joins import broadcast_if_small, lookup_join, semi_filter
 from airtime.operators.scalars import attach_scalars
 from airtime.plans.catalogue import episode_sequence

@@ -37,7 +37,7 @@ def calendar_features(catalogue: DataFrame) -> DataFrame:
     return rows.select("*", *[cal[n].alias(n) for n in CALENDAR_COLUMNS])
 
 
-def program_start(c: DataFrame | None = None):
+def program_start():
     """Start of a programme: original air time, else air time, else null."""
     return F.coalesce(F.col("ORIGINAL_ADT"), F.col("EVENT_DATE"))
 
