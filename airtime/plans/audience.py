@@ -157,6 +157,7 @@ def series_viewership(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def viewer_activity(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Per device, how many distinct programme-daypart viewings have a known genre and daypart."""
     viewings = events.select("SK_DEVICE_ID", "PROGRAM_ID", "SK_DAYPART_ID").distinct()
     genres = catalogue.select("PROGRAM_ID", "SUBCATEGORY_ID").distinct()
     joined = lookup_join(viewings, genres, "PROGRAM_ID")
@@ -166,11 +167,13 @@ def viewer_activity(events: DataFrame, catalogue: DataFrame) -> DataFrame:
 
 
 def programs_per_viewer(events: DataFrame) -> DataFrame:
+    """Distinct non-zero programmes each device tuned to."""
     return (events.where(F.col("PROGRAM_ID") != 0).groupBy("SK_DEVICE_ID")
             .agg(F.count_distinct("PROGRAM_ID").alias("PROGRAMS")))
 
 
 def daily_mean_duration(events: DataFrame) -> DataFrame:
+    """Mean tuning duration and event count per valid event day."""
     day = date_from_int(F.col("EVENT_DATE"))
     return (events.select(day.alias("EVENT_DAY"), "DURATION").where(F.col("EVENT_DAY").isNotNull())
             .groupBy("EVENT_DAY").agg(F.avg("DURATION").alias("AVG_DURATION"),
@@ -234,6 +237,7 @@ def viewer_history(events: DataFrame, catalogue: DataFrame,
 
 
 def orphan_programs(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Tuned programme ids missing from the catalogue, with their event counts."""
     per = events.groupBy("PROGRAM_ID").agg(F.count(F.lit(1)).alias("EVENTS"))
     known = catalogue.where(F.col("PROGRAM_ID").isNotNull()).select("PROGRAM_ID").distinct()
     return semi_filter(per, known, "PROGRAM_ID", negate=True)
@@ -255,6 +259,7 @@ def stage_counts(catalogue_rows: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def reconcile_devices(boxes: DataFrame, events: DataFrame) -> DataFrame:
+    """Sizes of the box list and the devices seen in the log, and their overlap."""
     box_ids = boxes.select("SK_DEVICE_ID").distinct()
     watch_ids = events.select("SK_DEVICE_ID").distinct()
     box_n = box_ids.agg(F.count(F.lit(1)).alias("BOX_DEVICES"))

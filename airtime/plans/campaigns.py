@@ -90,6 +90,7 @@ def ad_exposures(impressions: DataFrame, campaigns: DataFrame, catalogue: DataFr
 
 
 def campaign_lead_time(campaigns: DataFrame, recent_after: str = "2017-10-31") -> DataFrame:
+    """Days from order start to effective date per placement, recent orders with a programme flagged."""
     eff, order = F.to_date("EFFECTIVE_DATE"), F.to_date("ORDER_START_DATE")
     recent = (order > F.lit(recent_after).cast("date")) & F.col("PROGRAM_ID").isNotNull()
     return campaigns.select(

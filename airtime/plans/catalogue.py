@@ -31,6 +31,7 @@ SPAN_START, SPAN_END = "2017-12-31 00:00:00", "2019-01-01 00:00:00"
 
 
 def calendar_features(catalogue: DataFrame) -> DataFrame:
+    """Calendar features of each distinct dated airing (programme, air time, runtime)."""
     rows = (catalogue.where(F.col("EVENT_DATE").isNotNull())
             .select("PROGRAM_ID", "EVENT_DATE", "RUNTIME").distinct())
     cal = calendar_columns(F.col("EVENT_DATE"), F.col("RUNTIME"))
@@ -90,6 +91,7 @@ def flag_promoted(catalogue: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def promotion_trend(catalogue: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Promoted against not promoted catalogue rows: overall, since 2018, and per category and year."""
     flagged = flag_promoted(catalogue, campaigns).select(
         "IS_PROMOTED", category_name(F.col("CATEGORY_ID")).alias("CATEGORY"),
         F.year("ORIGINAL_ADT").alias("Year"))
@@ -134,6 +136,7 @@ def series_span(catalogue: DataFrame) -> DataFrame:
 
 
 def parent_title_conflicts(span: DataFrame) -> DataFrame:
+    """Parents whose 2018 episodes carry more than one title or category variant."""
     return (span.where(F.col("PARENT_PROGRAM_ID").isNotNull()).groupBy("PARENT_PROGRAM_ID")
             .agg(F.count(F.lit(1)).alias("VARIANTS"),
                  F.sort_array(F.collect_set("MASTER_TITLE")).alias("TITLES"),
@@ -156,6 +159,7 @@ def parent_coverage(catalogue: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def series_share(catalogue: DataFrame) -> DataFrame:
+    """Each parent's distinct episodes as a percentage of the period's catalogue rows."""
     rows = span_rows(catalogue)
     total = rows.agg(F.count(F.lit(1)).alias("TOTAL"))
     ct = rows.groupBy("PARENT_PROGRAM_ID").agg(F.count_distinct("PROGRAM_ID").alias("CT"))
@@ -166,6 +170,7 @@ def series_share(catalogue: DataFrame) -> DataFrame:
 
 
 def self_parented(catalogue: DataFrame) -> DataFrame:
+    """Catalogue rows that name themselves as their own parent."""
     return catalogue.where(F.col("PARENT_PROGRAM_ID") == F.col("PROGRAM_ID")).select(
         "PROGRAM_ID", "MASTER_TITLE", "SERIES_MASTER_YN", "CATEGORY_ID", "EVENT_DATE")
 
@@ -183,6 +188,7 @@ def imputation_candidates(catalogue: DataFrame, year: int = 2018,
 
 
 def catalogue_quality(catalogue: DataFrame) -> DataFrame:
+    """Completeness counts of the catalogue: uncategorised, undated, categorised, dated rows and repeated ids."""
     uncat = F.col("CATEGORY_ID").isNull() & (
         F.col("MASTER_TITLE").isNull() | (F.col("MASTER_TITLE") != "INVALID"))
     cat = F.col("CATEGORY_ID").isNotNull()
@@ -199,6 +205,7 @@ def catalogue_quality(catalogue: DataFrame) -> DataFrame:
 
 
 def airings_per_day(catalogue: DataFrame, since: str = "2018-01-01 00:00:00") -> DataFrame:
+    """Catalogue airings per air date from a given time on."""
     return (catalogue.where(F.col("EVENT_DATE") >= ts_literal(since))
             .groupBy(F.to_date("EVENT_DATE").alias("airStartDate"))
             .agg(F.count(F.lit(1)).alias("AIRINGS")))
@@ -216,6 +223,7 @@ def duplicate_keys(catalogue_rows: DataFrame, title_basics: DataFrame) -> DataFr
 
 
 def profile_table(raw_catalogue: DataFrame) -> DataFrame:
+    """Row, non-null, NULL-token and distinct counts of every raw catalogue column."""
     return _profile(raw_catalogue, "NULL")
 
 
@@ -241,6 +249,7 @@ def catalogue_value_counts(catalogue: DataFrame) -> DataFrame:
 
 
 def catalogue_batch_overlap(catalogue_rows: DataFrame) -> DataFrame:
+    """Total, distinct-row and distinct-id counts of the two 2018 half-year batches, alone and appended."""
     h1 = catalogue_rows.where(in_period(F.col("EVENT_DATE"), "2018-01-01 00:00:00",
                                         "2018-07-01 00:00:00"))
     h2 = catalogue_rows.where(in_period(F.col("EVENT_DATE"), "2018-07-01 00:00:00",
@@ -260,6 +269,7 @@ def catalogue_batch_overlap(catalogue_rows: DataFrame) -> DataFrame:
 # Runners.
 
 def run_catalogue_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The typed catalogue: every distinct row of the raw dump after typing."""
     return Tables(spark, root).catalogue
 
 

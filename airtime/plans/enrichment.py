@@ -71,6 +71,7 @@ def cast_json(credits: DataFrame) -> DataFrame:
 
 def enrich_series(series: DataFrame, basics: DataFrame, ratings: DataFrame,
                   principals: DataFrame, names: DataFrame) -> DataFrame:
+    """Newest matching tvSeries record per series key, with genres, type, rating, votes and a JSON cast list."""
     best = match_series_records(series_keys(series), basics)
     rec = best.join(basics.select("tconst", "titleType", "genres"), "tconst")
     rec = rec.join(ratings.select("tconst", "averageRating", "numVotes"), "tconst", "left")
@@ -86,6 +87,7 @@ def enrich_series(series: DataFrame, basics: DataFrame, ratings: DataFrame,
 
 
 def series_credits(enriched: DataFrame, principals: DataFrame, names: DataFrame) -> DataFrame:
+    """Distinct credits (role, characters, person, known-for titles) of each matched series record."""
     ids = enriched.select(F.col("imdb_program_id").alias("tconst"))
     return credit_rows(ids, principals, names).select(
         F.col("tconst").alias("imdb_program_id"), "category", "characters", "primaryName",
@@ -146,6 +148,7 @@ def enrich_from_tables(t: Tables) -> DataFrame:
 
 
 def run_typed_title_records(spark: SparkSession, root: str) -> DataFrame:
+    """Title records typed: missing-value token to null, numbers to int, genres to a list."""
     return Tables(spark, root).title_basics
 
 

@@ -166,6 +166,7 @@ PREFERENCE_MEASURES = ["PROGRAM_WATCH_RATIO", "USER_WATCH_FREQUENCY",
 
 
 def preference_histogram(preference: DataFrame, bins: int = 10) -> DataFrame:
+    """Ten-bin histograms of the three preference measures with density and a fitted normal."""
     return histogram(preference, PREFERENCE_MEASURES, bins)
 
 

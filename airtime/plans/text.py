@@ -22,10 +22,12 @@ EXTRA_STOP_WORDS = ["season", "episode", "series", "network"]
 
 
 def clean_text(corpus: DataFrame) -> DataFrame:
+    """Each series document lower-cased and stripped of brackets, punctuation, digit words, curly quotes and newlines."""
     return corpus.select("MASTER_KEY", _clean(F.col("DOC")).alias("CLEAN"))
 
 
 def tokenize_terms(cleaned: DataFrame, stop_words=None) -> DataFrame:
+    """Letter tokens of four to fifteen characters, stop words removed, in text order."""
     return cleaned.select("MASTER_KEY", tokenize(F.col("CLEAN"), stop_words).alias("TOKENS"))
 
 
@@ -51,6 +53,7 @@ def frequency_vocabulary(tokens: DataFrame, max_size: int | None = None,
 
 def prune_vocabulary(tokens: DataFrame, min_df: int = 2, max_df: float = 0.5,
                      keep_n: int = 100000) -> DataFrame:
+    """Terms within document-frequency limits, capped to the most frequent."""
     n_docs = tokens.agg(F.count(F.lit(1)).alias("_n"))
     df = (tokens.select("MASTER_KEY", F.explode(F.array_distinct("TOKENS")).alias("TERM"))
           .groupBy("TERM").agg(F.count(F.lit(1)).alias("DF")))
@@ -59,6 +62,7 @@ def prune_vocabulary(tokens: DataFrame, min_df: int = 2, max_df: float = 0.5,
 
 
 def doc_term_counts(tokens: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Occurrences of each vocabulary term in each document."""
     occ = _occurrences(tokens)
     joined = lookup_join(occ, vocabulary.select("TERM", "TERM_ID"), "TERM")
     return (joined.groupBy("MASTER_KEY", "TERM_ID", "TERM").agg(F.count(F.lit(1)).alias("COUNT"))
@@ -78,12 +82,14 @@ def tfidf(counts: DataFrame) -> DataFrame:
 
 
 def top_terms(counts: DataFrame, n: int = 30) -> DataFrame:
+    """The n most frequent terms of each document."""
     ranked = top_n_per_group(counts, ["MASTER_KEY"], [F.col("COUNT").desc(), F.col("TERM").asc()], n)
     return ranked.select("MASTER_KEY", F.col("RANK").cast("int"), "TERM", "COUNT")
 
 
 def corpus_stopwords(top: DataFrame, counts: DataFrame, threshold: int = 6,
                      extra=EXTRA_STOP_WORDS) -> DataFrame:
+    """Corpus stop words (terms on the top lists of many documents, plus fixed words) and the counts without them."""
     listed = top.groupBy("TERM").agg(F.count_distinct("MASTER_KEY").alias("COUNT"))
     frequent = listed.where(F.col("COUNT") > threshold)
     spark = top.sparkSession
