@@ -8,7 +8,7 @@ few documents needs more than one bad page to be condemned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.llm.stored import stored
@@ -20,8 +20,8 @@ MAX_REPEAT_PERCENT = 50
 #: A host goes when this share of its documents fails a rule, after shrinking.
 MAX_HOST_FAILURE = 0.5
 RULES = {
-    "too_short": F.col("n_words") < MIN_WORDS,
-    "repetitive": 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"),
+    "too_short": f"n_words < {MIN_WORDS}",
+    "repetitive": f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words",
 }
 
 
@@ -80,15 +80,15 @@ def host_verdicts(documents: DataFrame, rules: list[str], host: str) -> DataFram
         "host_failed", F.greatest(F.lit(0.0), *[F.col(f"{r}_rate") for r in rules]) > MAX_HOST_FAILURE)
 
 
-def judge(counted: DataFrame, rules: dict[str, Column], host: str = "source") -> DataFrame:
-    """``counted`` with base_failed, host_failed and kept.
+def judge(counted: DataFrame, rules: dict[str, str], host: str = "source") -> DataFrame:
+    """``counted`` with base_failed, host_failed and kept; ``rules`` are SQL conditions under which a document fails.
 
     A document stays if it passes every rule and its host does.  Documents
     without a host form one host of their own.  ``counted`` is read twice, so
     it should be a stored table.
     """
     known = F.coalesce(F.col(host), F.lit("")).alias("_host")
-    failed = counted.select("*", known, *[F.coalesce(test, F.lit(False)).alias(f"_{name}") for name, test in rules.items()])
+    failed = counted.select("*", known, *[F.coalesce(F.expr(test), F.lit(False)).alias(f"_{name}") for name, test in rules.items()])
     names = [f"_{name}" for name in rules]
     hosts = host_verdicts(failed, names, "_host").select("_host", "host_failed")
     base = F.greatest(F.lit(False), *[F.col(n) for n in names])
