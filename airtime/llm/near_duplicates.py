@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtime.llm.components import connected_components
+from airtime.llm.hashing import BASE, LOWER, mix, powers, span_hashes
 from airtime.llm.stored import stored
-from airtime.llm.texts import WHITESPACE, row_groups, utf8_rows
+from airtime.llm.texts import WHITESPACE, row_groups, utf8_rows, whole_groups
 
 #: Independent trees: a pair of similarity 0.8 misses the first branch of all of them once in 10^8 times.
 TREES = 12
@@ -31,26 +32,7 @@ NODE = 256
 DOUBT = 0.2
 SLICE_BYTES = 8_000_000
 
-_rng = np.random.default_rng(41)
-BYTE = _rng.integers(1, 2 ** 63, 256, np.uint64)
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[65:91] += 32
-BASE = 0x9E3779B97F4A7C15
-INVERSE = pow(BASE, -1, 2 ** 64)
-FACTORS = _rng.integers(0, 2 ** 31, HASHES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spreads every bit of 64-bit numbers over all others."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def powers(base: int, count: int) -> np.ndarray:
-    out = np.full(count, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+FACTORS = np.random.default_rng(43).integers(0, 2 ** 31, HASHES).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> Iterator[np.ndarray]:
@@ -69,8 +51,7 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> Iterator[n
     ends = bounds[1:][np.diff(bounds) > 0] - 1
     last[ends] = inside[ends]
     first, last = np.flatnonzero(first), np.flatnonzero(last) + 1
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(BYTE[LOWER[data]] * powers(BASE, len(data)), dtype=np.uint64)])
-    word = mix((sums[last] - sums[first]) * powers(INVERSE, len(data) + 1)[first] + (last - first).astype(np.uint64))
+    word = span_hashes(LOWER[data], first, last)
     runs = word.copy()
     for i in range(1, words):
         runs[:-i or None] = runs[:-i or None] * np.uint64(BASE) + word[i:]
@@ -120,26 +101,6 @@ def set_class(hashes: np.ndarray) -> np.int64:
     return mix(mix(hashes).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(hashes))).view(np.int64)[0]
 
 
-def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Tables that never part the rows of one node, from batches sorted by their first column."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        node = batch.column(0).to_numpy()
-        new = np.flatnonzero(node[1:] != node[:-1])
-        cut = int(new[-1]) + 1 if len(new) else 0
-        if held and held[-1].column(0)[-1].as_py() != node[0]:
-            yield pa.Table.from_batches(held)
-            held = []
-        if cut:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = []
-        held.append(batch.slice(cut))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def likely_pairs(node: np.ndarray, group: np.ndarray, signatures: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows of one node but different groups whose signatures agree well enough."""
     left, right = [], []

@@ -49,3 +49,23 @@ def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The indices starts[i], starts[i] + 1, ... (sizes[i] of them) for every i, in one array."""
     ends = np.cumsum(sizes)
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables that never part the rows of one key, from batches sorted by their first column."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        key = batch.column(0).to_numpy()
+        new = np.flatnonzero(key[1:] != key[:-1])
+        cut = int(new[-1]) + 1 if len(new) else 0
+        if held and held[-1].column(0)[-1].as_py() != key[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        if cut:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
