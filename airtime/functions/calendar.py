@@ -76,8 +76,8 @@ def holiday(ts: Column, fixed=None, by_weekday=None) -> Column:
 
 
 def end_time(ts: Column, seconds: Column) -> Column:
-    """Start plus a number of seconds; null when either is null."""
-    return F.timestamp_add("SECOND", seconds, ts)
+    """Start plus a number of seconds; null when either is null or the seconds span over 3,000 years."""
+    return F.timestamp_add("SECOND", F.when(F.abs(seconds) < 10 ** 11, seconds), ts)
 
 
 def clock_time(ts: Column) -> Column:

@@ -25,7 +25,7 @@ SCHEDULE_MARK = "united states network television schedule"
 DISAMBIGUATION_MARK = "(disambiguation)"
 
 INTERNAL_LINK = r"\[\[([^\[\]|]*)(\|[^\[\]]*)?\]\]"
-EXTERNAL_LINK = r"\[(https?://[^\s\[\]]+)(\s[^\[\]]*)?\]"
+EXTERNAL_LINK = r"\[(https?://[^\s\[\]]+)(\s(?:[^\[\]]|\[[^\[\]]*\])*)?\]"
 WORD = r"[\p{L}\p{N}]+"
 
 
@@ -77,10 +77,11 @@ def article_plain_text(articles: DataFrame, depth: int = 4) -> DataFrame:
     return articles.distinct().select("page_id", "title", F.trim(t).alias("PLAIN_TEXT"))
 
 
-ANCHOR = r"(?i)<a\s[^>]*>"
+# A quote only opens a value right behind an equals sign; a quoted value may hold ">".
+ANCHOR = r"""(?i)<a\s(?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+>"""
 HREF_DOUBLE = r"""(?i)\shref\s*=\s*"([^"]*)\""""
 HREF_SINGLE = r"""(?i)\shref\s*=\s*'([^']*)'"""
-HREF_BARE = r"""(?i)\shref\s*=\s*([^\s>"']+)"""
+HREF_BARE = r"""(?i)\shref\s*=\s*([^\s>"'][^\s>]*)"""
 
 
 def page_links(pages: DataFrame) -> DataFrame:

@@ -322,14 +322,15 @@ def daypart_audience(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Viewers, events and watched hours per event day, daypart of the tune
     (from its time of day) and programme category name.
 
-    Re-sent copies of an event count once; events on invalid dates are left
-    out; a programme takes its smallest known category, UNKNOWN without one.
+    Re-sent copies of an event count once; events on invalid dates or outside
+    the seconds of a day are left out; a programme takes its smallest known category, UNKNOWN without one.
     """
     from airtime.functions.calendar import DAYPART_BY_HOUR
     from airtime.functions.codes import category_name
     from airtime.plans.preference import EVENT_KEY
     labels = F.array(*[F.lit(x) for x in DAYPART_BY_HOUR])
-    ev = events.select(*EVENT_KEY).distinct().select(
+    in_day = F.coalesce(F.col("EVENT_TIME").between(0, 86399), F.lit(True))
+    ev = events.select(*EVENT_KEY).where(in_day).distinct().select(
         "SK_DEVICE_ID", "PROGRAM_ID", date_from_int(F.col("EVENT_DATE")).alias("EVENT_DAY"),
         F.element_at(labels, (F.col("EVENT_TIME") / 3600).cast("int") % 24 + 1).alias("DAYPART"),
         non_negative(F.col("DURATION")).alias("_d")).where(F.col("EVENT_DAY").isNotNull())
@@ -381,7 +382,8 @@ def channel_network_audience(events: DataFrame, catalogue: DataFrame, channels:
                .agg(F.min("PROGRAM_SOURCE_ID").alias("SOURCE_ID")))
     networks = channels.select("SOURCE_ID", "NETWORK").dropDuplicates(["SOURCE_ID"])
     prog_net = sources.join(broadcast_if_small(networks), "SOURCE_ID").select("PROGRAM_ID", "NETWORK")
-    ev = events.select(*EVENT_KEY).distinct().select(
+    in_day = F.coalesce(F.col("EVENT_TIME").between(0, 86399), F.lit(True))
+    ev = events.select(*EVENT_KEY).where(in_day).distinct().select(
         "SK_DEVICE_ID", "PROGRAM_ID", date_from_int(F.col("EVENT_DATE")).alias("EVENT_DAY"),
         non_negative(F.col("DURATION")).alias("_d")).where(F.col("EVENT_DAY").isNotNull())
     joined = lookup_join(ev, prog_net, "PROGRAM_ID", "left")

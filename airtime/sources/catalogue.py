@@ -36,8 +36,8 @@ RAW_SCHEMA = T.StructType(
     [T.StructField(name, T.StringType(), True) for name in CATALOGUE_COLUMNS])
 
 NULL_TOKEN = "NULL"
-INTEGER_PATTERN = r"^-?[0-9]+$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?\z"
 
 
 def null_token(c: Column, tokens: tuple[str, ...] = (NULL_TOKEN,)) -> Column:
