@@ -34,12 +34,13 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near copies."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.count(F.lit(1)).alias("_rows"))
-    kept = stored(kept, "kept")
-    one = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]), "left_semi").select(docs.columns)
+    found = stored(near_duplicates.near_duplicates(docs).groupBy(F.col("doc_id").alias("_id")).agg(
+        F.count_if("kept").alias("_kept")), "kept")
+    # Most documents stay, so the join takes the few that go.
+    gone = found.where("_kept = 0")
+    kept = docs.join(gone, docs["doc_id"].eqNullSafe(gone["_id"]), "left_anti").select(docs.columns)
     # Rows that share both id and text are one document.
-    return one if kept.where("_rows > 1").isEmpty() else one.dropDuplicates(["doc_id", "text"])
+    return kept if found.where("_kept > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
