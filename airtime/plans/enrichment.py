@@ -130,7 +130,8 @@ def preference_features(preference: DataFrame, enriched: DataFrame, corpus: Data
     e = enriched.withColumnRenamed("MASTER_KEY", "_key")
     docs = corpus.select(F.col("MASTER_KEY").alias("_key"), F.col("DOC").alias("wiki_summaries"))
     out = lookup_join(keyed, e, "_key", "left")
-    out = lookup_join(out, docs, "_key", "left")
+    # Article texts are long, so whether they are shipped whole is left to Spark's measured sizes.
+    out = out.join(docs, "_key", "left")
     return out.select(*preference.columns, "imdb_program_id", "imdb_genres", "imdb_titleType",
                       "imdb_averageRating", "imdb_numVotes", "imdb_cast_details", "wiki_summaries")
 

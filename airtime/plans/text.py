@@ -112,16 +112,16 @@ def mask_terms(counts: DataFrame, rate: float = 0.3, seed: int = 0) -> DataFrame
                          .alias("MASKED_COUNT"))
 
 
-# Inflection suffix rules, tried in order on terms without a lemma entry:
+# Inflection suffix rules, tried in order on lemmas, or on terms without one:
 # (suffix, replacement, shortest stem kept).
-SUFFIX_RULES = [("sses", "ss", 2), ("ies", "y", 2), ("ingly", "", 3), ("edly", "", 3),
+SUFFIX_RULES = [("sses", "ss", 2), ("xes", "x", 2), ("ches", "ch", 2), ("shes", "sh", 2), ("ss", "ss", 0), ("ies", "y", 2), ("ingly", "", 3), ("edly", "", 3),
                 ("ing", "", 3), ("ed", "", 3), ("ly", "", 3), ("ness", "", 3), ("ment", "", 3),
                 ("s", "", 3)]
 
 
 def normalize_terms(tokens: DataFrame, lemmas: DataFrame | None = None,
                     rules=SUFFIX_RULES) -> DataFrame:
-    """Fold tokens to a base form: lemma-table lookup, then suffix rules.
+    """Fold tokens to a base form: lemma-table lookup, then suffix rules on what it gives.
 
     The rules run once per distinct term; the mapping is joined back to the
     token positions, so each document keeps its order.
@@ -132,14 +132,14 @@ def normalize_terms(tokens: DataFrame, lemmas: DataFrame | None = None,
         terms = lookup_join(terms, lemmas.select("TERM", F.col("LEMMA")), "TERM", "left")
     else:
         terms = terms.withColumn("LEMMA", F.lit(None).cast("string"))
-    stem = F.col("TERM")
+    terms = terms.select("TERM", F.coalesce("LEMMA", "TERM").alias("WORD"))
+    stem = F.col("WORD")
     expr = None
     for suffix, repl, keep in rules:
         cond = stem.endswith(suffix) & (F.length(stem) - len(suffix) >= keep)
-        value = F.concat(F.expr(f"substring(TERM, 1, length(TERM) - {len(suffix)})"), F.lit(repl))
+        value = F.concat(F.expr(f"substring(WORD, 1, length(WORD) - {len(suffix)})"), F.lit(repl))
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    base = F.coalesce(F.col("LEMMA"), expr.otherwise(stem))
-    mapping = terms.select("TERM", base.alias("BASE"))
+    mapping = terms.select("TERM", expr.otherwise(stem).alias("BASE"))
     out = occ.join(mapping, "TERM").groupBy("MASTER_KEY").agg(
         F.sort_array(F.collect_list(F.struct("pos", "BASE"))).alias("_p"))
     docs = tokens.select("MASTER_KEY").join(out, "MASTER_KEY", "left")

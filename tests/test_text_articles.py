@@ -139,9 +139,9 @@ def test_mask_terms_rate_and_determinism(spark):
 
 
 def test_normalize_and_word_class(spark):
-    tokens = spark.createDataFrame([("a", ["boxes", "running", "stories"])], "MASTER_KEY string, TOKENS array<string>")
-    lemmas = spark.createDataFrame([("running", "run")], "TERM string, LEMMA string")
-    assert tx.normalize_terms(tokens, lemmas).first().TOKENS == ["boxe", "run", "story"]
+    tokens = spark.createDataFrame([("a", ["boxes", "running", "stories", "went", "class"])], "MASTER_KEY string, TOKENS array<string>")
+    lemmas = spark.createDataFrame([("running", "run"), ("went", "goings")], "TERM string, LEMMA string")
+    assert tx.normalize_terms(tokens, lemmas).first().TOKENS == ["box", "run", "story", "going", "class"]
     lex = spark.createDataFrame([("boxes", "NOUN"), ("stories", "ADJ")], "TERM string, TAG string")
     assert tx.filter_word_class(tokens, lex, ("NOUN",)).first().TOKENS == ["boxes"]
     assert tx.filter_word_class(tokens, lex, ("NOUN", "ADJ")).first().TOKENS == ["boxes", "stories"]
