@@ -4,8 +4,9 @@ Documents with equal shingle sets form one class.  In each of several
 independent trees, classes are branched by the smallest value of a random hash
 over their shingles: two sets choose the same branch with the probability of
 their similarity.  Branches that hold too many classes are branched again by
-further hashes; small ones are compared exhaustively.  Signatures pick the
-pairs worth a look, and links are confirmed on the full sets.
+further hashes; small ones are compared exhaustively, and those that stay
+large block by block.  Signatures pick the pairs worth a look, and links are
+confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ DEPTH = 4
 HASHES = 64
 #: Classes in a node that are compared with each other.
 NODE = 256
+#: Classes of a larger node in one block; each task group compares two blocks.
+BLOCK = 512
 #: A signature estimates the similarity with a deviation of 0.05 at 0.8; pairs four deviations lower are still confirmed.
 DOUBT = 0.2
 SLICE_BYTES = 8_000_000
@@ -118,12 +121,13 @@ def likely_pairs(node: np.ndarray, group: np.ndarray, signatures: np.ndarray, le
     return (np.concatenate(left), np.concatenate(right)) if left else (at, at)
 
 
-def tree_nodes(classes: DataFrame) -> DataFrame:
-    """The nodes (tree, node) in which each class is compared, of at most about ``NODE`` classes each.
+def tree_nodes(classes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes (tree, node) in which each class is compared, of at most about ``NODE`` classes each, and larger ones.
 
     A node that is still too large after ``DEPTH`` branchings holds near copies
     of one text: it is dealt to blocks that have some of its classes in common,
-    so all that are like those stay connected.
+    which connects most of them cheaply.  Such nodes are also returned whole,
+    for ``meeting_blocks`` to compare what that left apart.
     """
     part = lambda i: F.substring("signature", 4 * i + 1, 4)
     path = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(t.alias("tree"), F.xxhash64(
@@ -138,7 +142,7 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
         found = small if found is None else found.union(small)
         large = sized.where(F.col("size") > NODE)
         if large.isEmpty():
-            return found
+            return found, None
         position = (F.col("tree") + depth * 16) * 4 + 1
         rows = large.select("class", "signature", "tree", F.xxhash64("node", F.substring(F.col("signature"), position, F.lit(4))).alias("node"))
     blocks = F.ceil(F.col("size") / NODE).cast("int")
@@ -146,7 +150,29 @@ def tree_nodes(classes: DataFrame) -> DataFrame:
     block = F.when(F.array_contains(shared, F.col("class")), F.sequence(F.lit(0), blocks - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("class", "tree"), blocks).cast("int")))
     dealt = large.select("tree", "node", "class", "signature", F.explode(block).alias("block"))
-    return found.union(dealt.select("tree", F.xxhash64("node", "block").alias("node"), "class", "signature"))
+    return (found.union(dealt.select("tree", F.xxhash64("node", "block").alias("node"), "class", "signature")),
+            large.select("node", "class", "signature"))
+
+
+def meeting_blocks(rows: DataFrame) -> DataFrame:
+    """``rows`` (node, class, root, signature) dealt to smaller nodes in which any two of one node but different roots meet.
+
+    The classes under a node's most frequent root need no comparison with each
+    other, so their blocks only meet those of the other classes.
+    """
+    roots = rows.groupBy("node", "root").agg(F.count(F.lit(1)).alias("n"))
+    sizes = roots.groupBy("node").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("alike"),
+                                      F.sum("n").alias("size")).where("alike < size")
+    blocks = sizes.select("node", "main", F.ceil(F.col("alike") / BLOCK).cast("int").alias("mains"),
+                          F.ceil((F.col("size") - F.col("alike")) / BLOCK).cast("int").alias("others"))
+    turn = F.xxhash64("class", F.lit("block"))
+    own = F.when(F.col("root") == F.col("main"), F.pmod(turn, F.col("mains"))).otherwise(
+        F.col("mains") + F.pmod(turn, F.col("others"))).cast("int")
+    placed = rows.join(blocks, "node").withColumn("own", own)
+    met = F.filter(F.sequence(F.lit(0), F.col("mains") + F.col("others") - 1), lambda other: (other != F.col("own")) & (
+        F.greatest(other, F.col("own")) >= F.col("mains")))
+    pairs = placed.select("node", "class", "root", "signature", "own", F.explode(met).alias("other"))
+    return pairs.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "class", "root", "signature")
 
 
 def sorted_nodes(rows: DataFrame) -> DataFrame:
@@ -164,7 +190,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
     described = stored(describe_sets(docs, words, key, text), "shingles")
     classes = described.where("class is not null").groupBy("class").agg(
         F.min("id").alias("id"), F.first("signature").alias("signature"))
-    nodes = stored(tree_nodes(classes), "tree-nodes")
+    nodes, large = tree_nodes(classes)
+    nodes = stored(nodes, "tree-nodes")
     least = similarity - DOUBT
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +200,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
             pairs = likely_pairs(node, group, signatures, least)
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(group[np.concatenate(pairs)]))], ["class"])
 
-    candidates = sorted_nodes(nodes.select("node", "class", "signature")).mapInArrow(look, "class bigint").distinct()
+    candidates = sorted_nodes(nodes.select("node", "class", "signature")).mapInArrow(look, "class bigint")
+    candidates = (candidates.union(large.select("class")) if large else candidates).distinct()
     wanted = stored(candidates.join(classes, "class").select("class", "id", "signature"), "candidates")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,8 +268,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
             rows = np.unique(np.concatenate(likely_pairs(node, group, signatures, least)))
             yield from table.take(pa.array(rows)).combine_chunks().to_batches()
 
-    near = sorted_nodes(near).mapInArrow(undecided, "node bigint, class bigint, root bigint, signature binary")
-    components = connected_components(first.union(links(near)))
+    def open_links(rows: DataFrame) -> DataFrame:
+        return links(sorted_nodes(rows).mapInArrow(undecided, "node bigint, class bigint, root bigint, signature binary"))
+
+    components = connected_components(first.union(open_links(near)))
+    if large:
+        rooted = large.join(components.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+        components = connected_components(components.toDF("a", "b").union(open_links(meeting_blocks(rooted))))
     rooted = described.select("id", "n_shingles", "class").join(
         components.select(F.col("node").alias("class"), "root"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     smallest = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("component_id"))

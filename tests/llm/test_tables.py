@@ -69,6 +69,20 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.near_duplicates(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_copies_unlike_each_other_stay_with_their_original(spark):
+    rng = random.Random(6)
+    original = [f"{word}{i}" for i, word in enumerate(prose(rng, 200).split())]
+    texts = [original]
+    for i in range(1000):  # 0.85 like the original, 0.72 like most other copies
+        copy = list(original)
+        for part in range(4):
+            copy[50 * part + rng.randrange(4, 46)] = f"new{i}"
+        texts.append(copy)
+    rng.shuffle(texts)
+    got = near_duplicates.near_duplicates(documents(spark, [(i, " ".join(t), None) for i, t in enumerate(texts)]), words=4).collect()
+    assert len(got) == 1001 and {r.component_id for r in got} == {0}
+
+
 def test_repeats_equal_counted_windows(spark, monkeypatch):
     rng = random.Random(3)
     base = prose(rng, 200)
