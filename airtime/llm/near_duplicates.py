@@ -31,8 +31,9 @@ HASHES = 64
 NODE = 256
 #: Classes of a larger node in one block; each task group compares two blocks.
 BLOCK = 512
-#: A signature estimates the similarity with a deviation of 0.05 at 0.8; pairs four deviations lower are still confirmed.
-DOUBT = 0.2
+#: A signature estimates the similarity with a deviation of 0.05 at 0.8; pairs six deviations lower are still confirmed,
+#: so that one in 10^7 pairs of similarity 0.8 is overlooked.
+DOUBT = 0.3
 SLICE_BYTES = 8_000_000
 
 FACTORS = np.random.default_rng(43).integers(0, 2 ** 31, HASHES).astype(np.uint32) * np.uint32(2) + np.uint32(1)

@@ -81,6 +81,13 @@ def test_copies_unlike_each_other_stay_with_their_original(spark):
     rng.shuffle(texts)
     got = near_duplicates.near_duplicates(documents(spark, [(i, " ".join(t), None) for i, t in enumerate(texts)]), words=4).collect()
     assert len(got) == 1001 and {r.component_id for r in got} == {0}
+def test_pairs_with_unlucky_signatures_are_still_confirmed():
+    signatures = np.zeros((2, near_duplicates.HASHES), np.uint32)
+    signatures[1, 36:] = 1  # 36 of 64 places agree: rare, but possible at a similarity of 0.8
+    left, right = near_duplicates.likely_pairs(np.zeros(2), np.arange(2), signatures, 0.8 - near_duplicates.DOUBT)
+    assert (left.tolist(), right.tolist()) == ([0], [1])
+
+
 
 
 def test_repeats_equal_counted_windows(spark, monkeypatch):
