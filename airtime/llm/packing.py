@@ -221,9 +221,18 @@ def sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Every piece of every document with its place in as few sequences as the search finds."""
-    return pack(stored(cut_documents(docs, tokenizer_path, capacity), "pieces"), capacity)
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = False) -> DataFrame:
+    """Every piece of every document with its place in as few sequences as the search finds.
+
+    With ``with_ids`` the pieces carry their token ids, from which ``sequences``
+    builds the training data.
+    """
+    pieces = cut_documents(docs, tokenizer_path, capacity, with_ids=with_ids)
+    if not with_ids:
+        return pack(stored(pieces, "pieces"), capacity)
+    # The ids stay out of the sort by length and join the placed pieces afterwards.
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    return pack(pieces.drop("ids"), capacity).join(pieces.select("_row", "ids"), "_row").drop("_row")
 
 
 def run_pack_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Encoding, packing, language and chat operators against libraries and exact round trips."""
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from airtime.llm import bpe, chat, language, packing
 
 ODD = [None, "", " ", "a" * 3000, "don't  stop\n\n\tnow", "été — «oui», 漢字 12.5% 🙂", "ab" * 500, "== == ===", "x  y z \x1c", "the the the",
@@ -54,6 +56,15 @@ def test_packing_places_every_token_once(spark):
         assert (group.offset == group.length.cumsum() - group.length).all()
 
 
+def test_packed_pipeline_result_gives_the_sequences(spark):
+    rows = [(i, t) for i, t in enumerate(texts()[:60])] + [(7, "again"), (7, "again")]
+    packed = corpus_pipeline.best_fit_packing(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    known = Tokenizer.from_file(packing.tokenizer_file("byte_bpe_50k.json"))
+    want = sorted(i for _, t in rows for i in [*known.encode(t or "", add_special_tokens=False).ids, 0])
+    assert all(zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 and len(r.ids) == r.length for r in packed.collect())
+    assert sorted(i for r in packing.sequences(packed).collect() for i in r.ids) == want
+
+
 def test_bin_completion_finds_perfect_packings():
     rng = random.Random(5)
     lengths = {}
