@@ -23,14 +23,23 @@ RULES = {
     "too_short": f"n_words < {MIN_WORDS}",
     "repetitive": f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words",
 }
+#: Further rules that count for hosts and for what is kept, but not for base_failed.
+MAX_SYMBOL_PERCENT = 10
+MAX_DUP_LINE_PERCENT = 30
+WORD_LENGTHS = 3, 10
+MORE_RULES = {
+    "symbols": f"100 * n_symbols > {MAX_SYMBOL_PERCENT} * n_words",
+    "repeated_lines": f"100 * n_dup_lines > {MAX_DUP_LINE_PERCENT} * n_lines",
+    "word_length": f"word_chars < {WORD_LENGTHS[0]} * n_words OR word_chars > {WORD_LENGTHS[1]} * n_words",
+}
 
 
 def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
-    """``df`` without its text, with counts of words, symbols, repeated lines and repeated words.
+    """``df`` without its text, with counts of words, symbols, lines, repeated lines and repeated words.
 
     Words are runs of anything but ASCII white space.  word_chars counts the
-    characters in words, n_dup_lines the lines with a word that equal an
-    earlier line, n_repeat_words the words inside three-word windows that
+    characters in words, n_lines the lines with a word, n_dup_lines those that
+    equal an earlier line, n_repeat_words the words inside three-word windows that
     occur more than once.  A null text counts as empty.
     """
     others = [c for c in df.columns if c != text]
@@ -47,7 +56,7 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
     sorted_windows = words.select(
         *others, F.size("_words").cast("bigint").alias("n_words"),
         F.length(F.array_join("_words", "")).cast("bigint").alias("word_chars"),
-        F.col("_symbols").cast("bigint").alias("n_symbols"),
+        F.col("_symbols").cast("bigint").alias("n_symbols"), F.size("_lines").cast("bigint").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint").alias("n_dup_lines"),
         F.sort_array(windows).alias("_windows"))
     repeated = F.filter("_windows", lambda w, i: F.coalesce(
@@ -55,7 +64,7 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
         F.get("_windows", i - 1)["of"] == w["of"], F.get("_windows", i + 1)["of"] == w["of"], F.lit(False)))
     covered = F.flatten(F.transform(repeated, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2)))
     return sorted_windows.select(
-        *others, "n_words", "word_chars", "n_symbols", "n_dup_lines",
+        *others, "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines",
         F.size(F.array_distinct(covered)).cast("bigint").alias("n_repeat_words"))
 
 
@@ -80,26 +89,27 @@ def host_verdicts(documents: DataFrame, rules: list[str], host: str) -> DataFram
         "host_failed", F.greatest(F.lit(0.0), *[F.col(f"{r}_rate") for r in rules]) > MAX_HOST_FAILURE)
 
 
-def judge(counted: DataFrame, rules: dict[str, str], host: str = "source") -> DataFrame:
-    """``counted`` with base_failed, host_failed and kept; ``rules`` are SQL conditions under which a document fails.
+def judge(counted: DataFrame, rules: dict[str, str], more: dict[str, str], host: str = "source") -> DataFrame:
+    """``counted`` with base_failed, host_failed and kept; rules are SQL conditions under which a document fails.
 
-    A document stays if it passes every rule and its host does.  Documents
+    A document stays if it passes every rule and its host does; base_failed
+    tells of ``rules`` alone, not of ``more``.  Documents
     without a host form one host of their own.  ``counted`` is read twice, so
     it should be a stored table.
     """
     known = F.coalesce(F.col(host), F.lit("")).alias("_host")
-    failed = counted.select("*", known, *[F.coalesce(F.expr(test), F.lit(False)).alias(f"_{name}") for name, test in rules.items()])
-    names = [f"_{name}" for name in rules]
+    failed = counted.select("*", known, *[F.coalesce(F.expr(test), F.lit(False)).alias(f"_{name}") for name, test in (rules | more).items()])
+    names = [f"_{name}" for name in rules | more]
     hosts = host_verdicts(failed, names, "_host").select("_host", "host_failed")
-    base = F.greatest(F.lit(False), *[F.col(n) for n in names])
-    return (failed.withColumn("base_failed", base).join(hosts, "_host", "left")
-            .withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed")).drop("_host", *names))
+    fails = lambda of: F.greatest(F.lit(False), F.lit(False), *[F.col(f"_{name}") for name in of])
+    return (failed.withColumn("base_failed", fails(rules)).join(hosts, "_host", "left")
+            .withColumn("kept", ~fails(rules | more) & ~F.col("host_failed")).drop("_host", *names))
 
 
 def document_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """Counts and verdict of each document: one row per row of ``docs``."""
     counted = stored(text_counts(docs.select(key, host, text), text), "quality")
-    return judge(counted, RULES, host)
+    return judge(counted, RULES, MORE_RULES, host)
 
 
 def run_document_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ MIN_LANGUAGE_SCORE = 0.25
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the text rules and whose source does."""
     counted = stored(quality.text_counts(docs.withColumn("_whole", F.col("text"))), "quality")
-    kept = quality.judge(counted, quality.RULES).where("kept")
+    kept = quality.judge(counted, quality.RULES, quality.MORE_RULES).where("kept")
     return kept.withColumnRenamed("_whole", "text").select(docs.columns)
 
 

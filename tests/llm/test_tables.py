@@ -40,6 +40,18 @@ def test_quality_counts_and_host_verdicts(spark):
     assert quality.document_verdicts(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_symbols_repeated_lines_and_word_lengths_are_judged(spark):
+    rng = random.Random(7)
+    line = prose(rng, 12)
+    rows = [(i, prose(rng, 80), "good") for i in range(40)]
+    rows += [(50, prose(rng, 80) + " #" * 12, "good"), (51, "\n".join([prose(rng, 60), prose(rng, 60), line, line, line]), "good"),
+             (52, " ".join(rng.choice("abcdefghijklmnopqrstuvwxyz") + rng.choice("abcdefghijk") for _ in range(80)), "good")]
+    rows += [(100 + i, prose(rng, 80) + " $%" * 10, "bad") for i in range(40)] + [(200, prose(rng, 80), "bad")]
+    got = quality.document_verdicts(documents(spark, rows)).collect()
+    assert {r.doc_id for r in got if r.kept} == set(range(40)) and not any(r.base_failed for r in got)
+    assert {r.source for r in got if r.host_failed} == {"bad"}
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(2)
     texts = []
