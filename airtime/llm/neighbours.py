@@ -91,7 +91,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 10, lists
     searched once, with as many of their smallest ids as can ever be in a
     result.  By default there are as many lists as the root of the number of
     vectors, and queries visit as many as the sample needs to find ``RECALL``
-    of its own neighbours: few if the vectors form clusters, many if not.
+    of its own neighbours: few if the vectors form clusters, many if not.  A
+    query whose lists hold too few rows for a full result visits further ones.
     """
     rows = stored(usable(vectors, key, vector).distinct(), "vectors")
     wanted = neighbours + 1  # the query's own row may be among them
@@ -114,22 +115,29 @@ def nearest_neighbours(vectors: DataFrame, is_query, neighbours: int = 10, lists
     rotation = np.linalg.qr(np.random.default_rng(SEED).normal(size=(sample.shape[1],) * 2))[0]
     fitted = distinct.sparkSession.sparkContext.broadcast((index, rotation))
 
-    def assign(visits: int):
+    def assign(visits: int, held: np.ndarray | None = None):
+        """Deals vectors to their nearest ``visits`` lists, and to more until these have ``wanted`` of the ids ``held``."""
         def run(batches):
             found, _ = fitted.value
             for batch in batches:
                 matrix = batch.column(1).flatten().to_numpy().reshape(len(batch), found.shape[1])
-                near = (found ** 2).sum(1) / 2 - matrix @ found.T
-                near = np.argpartition(near, visits - 1, 1)[:, :visits] if visits < len(found) else np.tile(np.arange(len(found)), (len(batch), 1))
-                rows = batch.take(pa.array(np.repeat(np.arange(len(batch)), visits)))
-                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(near.ravel(), pa.int32())], [*batch.schema.names, "list"])
+                near = np.argsort((found ** 2).sum(1) / 2 - matrix @ found.T, 1, kind="stable")
+                visited = np.tile(np.arange(len(found)) < visits, (len(batch), 1))
+                if held is not None:
+                    before = np.cumsum(held[near], 1) - held[near]
+                    visited |= before < wanted
+                rows = batch.take(pa.array(np.nonzero(visited)[0]))
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(near[visited], pa.int32())], [*batch.schema.names, "list"])
         return run
 
     placed = distinct.select("ids", "vector").mapInArrow(assign(1), "ids array<bigint>, vector array<double>, list int")
     placed = stored(placed, "lists")
+    held = np.zeros(len(index), np.int64)
+    for row in placed.groupBy("list").agg(F.sum(F.size("ids")).alias("ids")).collect():  # one row per list
+        held[row["list"]] = row["ids"]
     blocks = placed.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / LIST_BLOCK).cast("int").alias("blocks"))
     placed = placed.join(blocks, "list").withColumn("block", F.pmod(F.xxhash64("vector"), F.col("blocks")).cast("int")).drop("blocks")
-    visits = (queries.mapInArrow(assign(probes), "query bigint, vector array<double>, list int").join(blocks, "list")
+    visits = (queries.mapInArrow(assign(probes, held), "query bigint, vector array<double>, list int").join(blocks, "list")
               .select("query", "vector", "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")))
 
     def search(candidates: pa.Table, queries: pa.Table) -> pa.Table:

@@ -81,6 +81,13 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert near_duplicates.near_duplicates(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_pairs_with_unlucky_signatures_are_still_confirmed():
+    signatures = np.zeros((2, near_duplicates.HASHES), np.uint32)
+    signatures[1, 36:] = 1  # 36 of 64 places agree: rare, but possible at a similarity of 0.8
+    left, right = near_duplicates.likely_pairs(np.zeros(2), np.arange(2), signatures, 0.8 - near_duplicates.DOUBT)
+    assert (left.tolist(), right.tolist()) == ([0], [1])
+
+
 def test_copies_unlike_each_other_stay_with_their_original(spark):
     rng = random.Random(6)
     original = [f"{word}{i}" for i, word in enumerate(prose(rng, 200).split())]
@@ -93,13 +100,6 @@ def test_copies_unlike_each_other_stay_with_their_original(spark):
     rng.shuffle(texts)
     got = near_duplicates.near_duplicates(documents(spark, [(i, " ".join(t), None) for i, t in enumerate(texts)]), words=4).collect()
     assert len(got) == 1001 and {r.component_id for r in got} == {0}
-def test_pairs_with_unlucky_signatures_are_still_confirmed():
-    signatures = np.zeros((2, near_duplicates.HASHES), np.uint32)
-    signatures[1, 36:] = 1  # 36 of 64 places agree: rare, but possible at a similarity of 0.8
-    left, right = near_duplicates.likely_pairs(np.zeros(2), np.arange(2), signatures, 0.8 - near_duplicates.DOUBT)
-    assert (left.tolist(), right.tolist()) == ([0], [1])
-
-
 
 
 def test_repeats_equal_counted_windows(spark, monkeypatch):
@@ -167,6 +167,10 @@ def test_neighbours_are_found(spark):
         assert found["rank"].tolist() == list(range(1, 11)) and np.allclose(found.score, score[found.vec_id], rtol=1e-12)
         hits += len({*want} & {*found.vec_id})
     assert hits >= 81 and set(got.query_id) == set(range(0, 900, 100))
+    # One visited list may hold fewer rows than a full result.
+    one = neighbours.nearest_neighbours(spark.createDataFrame(rows[160:400], "vec_id bigint, embedding array<float>"),
+                                        F.col("id") % 10 == 0, lists=80, probes=1).groupBy("query_id").count().collect()
+    assert len(one) == 24 and {r["count"] for r in one} == {10}
     few = spark.createDataFrame(rows[:3], "vec_id bigint, embedding array<float>")
     assert neighbours.nearest_neighbours(few, F.col("id") == 0).count() == 2
     assert neighbours.nearest_neighbours(few.limit(0), F.col("id") == 0).count() == 0
