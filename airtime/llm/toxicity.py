@@ -21,16 +21,20 @@ from pyspark.sql import functions as F
 from airtime.llm.hashing import LOWER, gram_hashes
 from airtime.llm.stored import stored
 from airtime.llm.texts import LETTER, row_groups, utf8_rows
+from airtime.operators.joins import lookup_join
 
 #: Bytes per feature.
 SIZES = 4, 5, 6
-#: Features are told apart by hashes of so many values, whatever the size of the corpus.
+#: Features are told apart by hashes of so many values, a power of two, whatever the size of the corpus.
 BUCKETS = 1 << 20
-#: Features count if their link with the labels is at least this strong (chi-square, one degree of freedom).
+#: Features count if their link with the labels is beyond chance (chi-square, one degree of freedom) and explains this
+#: share of the labels' variance.  The second bound keeps a large corpus from adding ever weaker features.
 MIN_CHI_SQUARE = 20.0
+MIN_EXPLAINED = 0.01
 REGULARISATION = 1e-4
 MIN_SCORE = 0.7
-SLICE_BYTES = 4_000_000
+#: Bytes of text handled at once; more would leave the processor's cache.
+SLICE_BYTES = 250_000
 #: Each byte with A-Z in lower case and a space for any other ASCII sign.
 FOLDED = np.where(LETTER | (np.arange(256) > 127), LOWER, np.uint8(32))
 
@@ -55,12 +59,13 @@ def text_buckets(column: pa.Array, wanted: np.ndarray | None = None) -> Iterator
         for size in SIZES:
             if len(part) < size:
                 continue
-            bucket = (gram_hashes(part, size) % np.uint64(BUCKETS)).astype(np.int64)
+            bucket = (gram_hashes(part, size) & np.uint64(BUCKETS - 1)).view(np.int64)
             at = np.arange(len(bucket)) if wanted is None else np.flatnonzero(wanted[bucket])
             row = np.searchsorted(edges, at, "right") - 1
             whole = at + size <= edges[row + 1]
             found.append(row[whole] * BUCKETS + bucket[at[whole]])
-        both = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
+        both = np.sort(np.concatenate([np.zeros(0, np.int64), *found]))
+        both = both[np.flatnonzero(np.diff(both, prepend=-1))]
         yield first, end, both // BUCKETS + first, both % BUCKETS
 
 
@@ -72,7 +77,7 @@ def bucket_counts(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             toxic = batch.column(1).to_numpy().astype(np.int64)
             total += np.bincount(toxic, minlength=2)
             for _, _, row, bucket in text_buckets(batch.column(0)):
-                holding += np.bincount(toxic[row] * BUCKETS + bucket, minlength=2 * BUCKETS)
+                np.add.at(holding, toxic[row] * BUCKETS + bucket, 1)
         seen = np.flatnonzero(holding[:BUCKETS] + holding[BUCKETS:])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.r_[-1, seen]), pa.array(np.r_[total[0], holding[seen]]), pa.array(np.r_[total[1], holding[seen + BUCKETS]])],
@@ -98,7 +103,7 @@ def fit_classifier(texts: DataFrame) -> Classifier:
     lacking = total[:, None] - holding
     spread = total.prod() * holding.sum(0) * lacking.sum(0)
     chi_square = total.sum() * (holding[1] * lacking[0] - holding[0] * lacking[1]) ** 2 / np.maximum(spread, 1)
-    chosen = np.flatnonzero(chi_square >= MIN_CHI_SQUARE)
+    chosen = np.flatnonzero(chi_square >= max(MIN_CHI_SQUARE, MIN_EXPLAINED * total.sum()))
     weights = np.zeros(BUCKETS)
     if not len(chosen):
         return Classifier(weights, float(share))
@@ -154,7 +159,7 @@ def score_toxicity(docs: DataFrame, classifier: Classifier, text: str = "text")
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """text and toxic of the documents with a label. A document that is labelled more than once is toxic if any label says so."""
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")
+    return lookup_join(docs.select("doc_id", "text"), known, "doc_id").select("text", "toxic")
 
 
 def held_out(key: str = "doc_id") -> Column:
