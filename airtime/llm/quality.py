@@ -71,19 +71,22 @@ def text_counts(df: DataFrame, text: str = "text") -> DataFrame:
 def host_verdicts(documents: DataFrame, rules: list[str], host: str) -> DataFrame:
     """One row per host: documents, shrunk failure rate of each rule, and host_failed.
 
-    The beta prior of a rule has the mean and spread of the hosts' own rates
-    (by moments, weighted by their documents).  Without spread between hosts
-    every host gets the common rate.
+    The beta prior of a rule has the mean of all documents and the spread of the
+    hosts' true rates: their observed spread less what chance adds to hosts with
+    few documents.  Without spread beyond chance every host gets the common rate.
     """
     hosts = documents.groupBy(host).agg(F.count(F.lit(1)).alias("n"), *[F.sum(F.col(r).cast("bigint")).alias(r) for r in rules])
-    moments = hosts.agg(F.sum("n").alias("n"), *[F.sum(r).alias(r) for r in rules],
-                        *[F.sum(F.col(r) * F.col(r) / F.col("n")).alias(f"{r}_square") for r in rules]).first()
+    moments = hosts.agg(F.count(F.lit(1)).alias("hosts"), F.sum("n").alias("n"), F.sum(F.col("n").cast("double") * F.col("n")).alias("square"),
+                        *[F.sum(r).alias(r) for r in rules],
+                        *[F.sum(F.col(r).cast("double") * F.col(r) / F.col("n")).alias(f"{r}_square") for r in rules]).first()
+    n, chance = max(moments["n"] or 0, 1), max(moments["hosts"] - 1, 0)
+    weight = n - (moments["square"] or 0) / n - chance
     rates = []
     for rule in rules:
-        mean = (moments[rule] or 0) / max(moments["n"] or 0, 1)
-        spread = (moments[f"{rule}_square"] or 0) / max(moments["n"] or 0, 1) - mean * mean
-        strength = mean * (1 - mean) / spread - 1 if spread > 1e-12 else 1e12
-        strength = max(strength, 1.0)
+        mean = (moments[rule] or 0) / n
+        observed = (moments[f"{rule}_square"] or 0) - n * mean * mean
+        spread = (observed - chance * mean * (1 - mean)) / weight if weight > 0 else 0.0
+        strength = max(mean * (1 - mean) / spread - 1, 1.0) if spread > 1e-12 else 1e12
         rates.append(((F.col(rule) + mean * strength) / (F.col("n") + strength)).alias(f"{rule}_rate"))
     return hosts.select(host, "n", *rates).withColumn(
         "host_failed", F.greatest(F.lit(0.0), *[F.col(f"{r}_rate") for r in rules]) > MAX_HOST_FAILURE)

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from airtime.llm import archive, near_duplicates, neighbours, quality, repeats, sharding
 from pyspark.sql import functions as F
 
@@ -52,6 +53,30 @@ def test_symbols_repeated_lines_and_word_lengths_are_judged(spark):
     assert {r.source for r in got if r.host_failed} == {"bad"}
 
 
+def test_hosts_that_differ_by_chance_are_not_rejected(spark):
+    rng = random.Random(11)
+    rows = [(i // 3, rng.random() < 0.3) for i in range(6000)]
+    even = quality.host_verdicts(spark.createDataFrame(rows, "host int, bad boolean"), ["bad"], "host").collect()
+    assert len(even) == 2000 and not any(r.host_failed for r in even)
+    rows += [(5000 + i // 30, rng.random() < 0.95) for i in range(3000)]
+    mixed = quality.host_verdicts(spark.createDataFrame(rows, "host int, bad boolean"), ["bad"], "host").collect()
+    assert all(r.host_failed for r in mixed if r.host >= 5000) and len(mixed) == 2100
+    assert quality.host_verdicts(spark.createDataFrame([], "host int, bad boolean"), ["bad"], "host").count() == 0
+
+
+def test_pipeline_stages_keep_columns_of_any_name(spark):
+    rng = random.Random(12)
+    names = ["n_words", "kept", "score", "n_bytes", "_row", "lang_pred", "_whole", "_id", "a.b"]
+    rows = [(i, prose(rng, 90), "en", "s", 0, *[f"{n}{i}" for n in names]) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"`{n}` string" for n in names))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, "")
+        assert got.columns == docs.columns, name
+        found = {r[0]: r[5:] for r in got.collect()}
+        assert found == {i: tuple(f"{n}{i}" for n in names) for i in range(12)}, name
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, "").count() == 12
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = random.Random(2)
     texts = []
