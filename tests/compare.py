@@ -11,7 +11,7 @@ import duckdb
 TABLES = [
     "program_catalog", "tuning_events", "set_top_boxes", "ad_impressions", "ad_campaigns",
     "channel_sources", "head_counts", "title_basics", "title_ratings", "title_principals",
-    "person_names", "articles", "pages", "documents", "embeddings",
+    "person_names", "episode_seasons", "articles", "pages", "documents", "embeddings",
 ]
 
 
