@@ -20,7 +20,7 @@ from airtime.llm.texts import row_groups, spans_of, utf8_rows
 
 DIMENSIONS = 1024
 SEED = 17
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 #: Columns of n-gram counts that are bundled at once.
 BLOCK = 8192
 UNKNOWN = "und"
