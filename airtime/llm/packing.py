@@ -28,9 +28,9 @@ from airtime.operators.ranking import global_row_number
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-#: Fillings tried around one document, and steps of the whole search. They bound the effort spent on a
-#: shorter packing; every document is placed either way.
-BRANCHES = 2
+#: Choices made in search of further fillings around one document, and fillings tried by the whole search.
+#: They bound the effort spent on a shorter packing; every document is placed either way.
+CHOICES = 2_000
 STEPS = 6_000
 
 Plan = list[tuple[tuple[int, ...], int]]
@@ -107,32 +107,68 @@ def cut_documents(df: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_T
         + ", ids array<int>" * with_ids)
 
 
+def smeared(bits: int, by: int) -> int:
+    """``bits`` with each set bit spread over the next ``by`` places too."""
+    done = 0
+    while done < by:
+        step = min(done + 1, by - done)
+        bits |= bits << step
+        done += step
+    return bits
+
+
 def fillings(free: int, largest: int, left: np.ndarray) -> Iterator[tuple[int, tuple[int, ...]]]:
-    """Undominated sets of documents for the ``free`` tokens beside ``largest``, each with the tokens it wastes.
+    """Undominated sets of documents for the ``free`` tokens beside ``largest``, least waste first.
 
-    Sets start with ever shorter documents and are completed by the longest
-    that still fit.  One that starts shorter is only given if it wastes less:
-    else an earlier set uses up longer documents at no cost.
+    A set is dominated if an unused document fits into its waste, or in place of
+    one shorter or several other ones: what those give up is at least as easy to
+    place elsewhere.  Sets of bits hold lengths and sums of lengths.  Only sums
+    that the remaining lengths can reach are followed, longest documents first,
+    so the first set is found without a detour.
     """
-    sizes = np.flatnonzero(left[:free + 1]).tolist()
-    least = free
-    for i in range(len(sizes) - 1, -1, -1):
-        chosen, rest, j = [], free, i
-        while j >= 0:
-            size = sizes[j]
-            if left[size] > chosen.count(size) + (size == largest):
-                chosen.append(size)
-                rest -= size
-                j = min(j, bisect_right(sizes, rest) - 1)
-            else:
-                j -= 1
-        if rest < least:
-            least = rest
-            yield rest, tuple(chosen)
-        if not least:
-            return
-    if least == free:
-        yield free, ()
+    count = left[:free + 1].copy()
+    if largest <= free:
+        count[largest] -= 1
+    if not free or count[free]:
+        yield 0, (free,) * bool(free)
+        return
+    sizes = np.flatnonzero(count).tolist()
+    reach, everything = [1], (1 << free + 1) - 1
+    for size in sizes:
+        sums, more, step = reach[-1], min(int(count[size]), free // size), 1
+        while more:
+            step = min(step, more)
+            sums |= sums << size * step & everything
+            more, step = more - step, step * 2
+        reach.append(sums)
+    tries = None
+    for lost in range(free + 1):
+        if not reach[-1] >> free - lost & 1:
+            continue
+        # Lengths open to choice, tokens to fill, the set so far, its lengths, its sums of several lengths, unused lengths.
+        states = [(len(sizes), free - lost, (), 0, 0, sum(1 << size for size in sizes))]
+        while states:
+            if tries is not None:
+                tries -= 1
+                if tries < 0:
+                    return
+            i, rest, chosen, ones, sums, unused = states.pop()
+            if (smeared(sums, lost) | smeared(ones, lost) & ~ones) & unused:
+                continue
+            if not rest:
+                if not unused & (1 << lost + 1) - 1:
+                    yield lost, chosen
+                    tries = CHOICES if tries is None else tries
+                continue
+            i = min(i, bisect_right(sizes, rest))
+            size = sizes[i - 1]
+            for n in range(min(int(count[size]), rest // size) + 1):
+                if n:
+                    sums |= (sums | ones) << size
+                    ones |= 1 << size
+                if reach[i - 1] >> rest - n * size & 1:
+                    states.append((i - 1, rest - n * size, chosen + (size,) * n, ones, sums,
+                                   unused & ~(1 << size) if n == count[size] else unused))
 
 
 def pack_lengths(lengths: dict[int, int], capacity: int, steps: int = STEPS) -> Plan:
@@ -149,24 +185,31 @@ def pack_lengths(lengths: dict[int, int], capacity: int, steps: int = STEPS) ->
     total = int((left * np.arange(capacity + 1)).sum())
     least = max(-(-total // capacity), int(left[capacity // 2 + 1:].sum()))
     best, best_plan = None, None
-    open_nodes = [(left, 0, 0, None)]
+
+    def node(left: np.ndarray, used: int, waste: int, plan) -> tuple:
+        largest = int(np.flatnonzero(left)[-1])
+        return left, used, waste, plan, largest, fillings(capacity - largest, largest, left)
+
+    open_nodes = [node(left, 0, 0, None)] if total else []
     while open_nodes and (best is None or (best > least and steps > 0)):
-        left, used, waste, plan = open_nodes.pop()
-        if best is not None and waste > (best - 1) * capacity - total:
-            continue
-        present = np.flatnonzero(left)
-        if not len(present):
-            best, best_plan = used, plan
+        left, used, waste, plan, largest, options = open_nodes[-1]
+        lost, chosen = next(options, (None, ()))
+        allowed = np.inf if best is None else (best - 1) * capacity - total
+        if lost is None or waste + lost > allowed:
+            open_nodes.pop()
             continue
         steps -= 1
-        largest = int(present[-1])
-        for lost, chosen in list(fillings(capacity - largest, largest, left))[-BRANCHES:]:
-            pattern = (largest, *chosen)
-            times = Counter(pattern)
-            copies = min(int(left[s]) // n for s, n in times.items())
-            rest = left.copy()
-            rest[list(times)] -= np.array(list(times.values())) * copies
-            open_nodes.append((rest, used + copies, waste + lost * copies, (pattern, copies, plan)))
+        pattern = (largest, *chosen)
+        times = Counter(pattern)
+        copies = min(int(left[s]) // n for s, n in times.items())
+        rest = left.copy()
+        rest[list(times)] -= np.array(list(times.values())) * copies
+        if waste + lost * copies > allowed:
+            continue
+        if rest.any():
+            open_nodes.append(node(rest, used + copies, waste + lost * copies, (pattern, copies, plan)))
+        else:
+            best, best_plan = used + copies, (pattern, copies, plan)
     found = []
     while best_plan:
         pattern, copies, best_plan = best_plan

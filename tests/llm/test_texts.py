@@ -2,6 +2,7 @@
 import hashlib
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -113,3 +114,39 @@ def test_bound_vectors_are_reproducible():
     one, two = language.Bundler(), language.Bundler()
     rows, group = pa.array(["Abc déf", "xyz"], pa.large_string()), np.array([0, 0])
     assert (one(rows, group, 1)[0] == two(rows, group, 1)[0]).all() and one(rows, group, 1)[1][0] == 9
+
+
+def fewest_sequences(lengths, capacity):
+    """The least number of sequences, by trying every place for every document."""
+    best = len(lengths)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(lengths):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= lengths[i]}:
+            others = list(rooms)
+            others.remove(room)
+            place(i + 1, [*others, room - lengths[i]])
+        place(i + 1, [*rooms, capacity - lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_needs_no_more_sequences_than_an_exhaustive_search():
+    rng = np.random.default_rng(8)
+    cases = [[88, 60, 36, 7, 4, 3, 2], [], [100], [1] * 5000, [50, 50, 50], *[
+        sorted(rng.integers(1, rng.integers(20, 100), rng.integers(3, 10)).tolist(), reverse=True) for _ in range(150)]]
+    for lengths in cases:
+        plan = packing.pack_lengths(Counter(lengths), 100)
+        packed = Counter()
+        for pattern, copies in plan:
+            assert sum(pattern) <= 100
+            packed.update({size: n * copies for size, n in Counter(pattern).items()})
+        assert packed == Counter(lengths)
+        want = fewest_sequences(lengths, 100) if len(lengths) < 20 else len(lengths) // 100
+        assert sum(copies for _, copies in plan) == want, lengths
