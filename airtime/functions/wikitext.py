@@ -14,29 +14,36 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 INFOBOX_START = re.compile(r"\{\{\s*infobox television", re.IGNORECASE)
+BRACES = re.compile(r"(\{\{|\}\})")
 LINK = re.compile(r"\[\[([^\[\]|]*)(?:\|([^\[\]]*))?\]\]")
 PROPERTY = re.compile(r"^\s*\|\s*([^=|]+?)\s*=(.*)$")
 
 
 def first_template(text: str, start: int) -> str:
     """Text of the template opening at ``start`` up to its matching ``}}``."""
-    depth, i, n = 0, start, len(text)
-    while i < n - 1:
-        pair = text[i:i + 2]
-        if pair == "{{":
-            depth += 1
-            i += 2
-            continue
-        if pair == "}}":
-            depth -= 1
-            i += 2
-            if depth == 0:
-                return text[start:i]
-            continue
-        i += 1
+    depth = 0
+    for mark in BRACES.finditer(text, start):
+        depth += 1 if mark.group() == "{{" else -1
+        if depth == 0:
+            return text[start:mark.end()]
     return text[start:]
 
 
+def drop_templates(text: str | None) -> str | None:
+    """``text`` without its templates, however deeply they nest; braces without a partner stay."""
+    if text is None:
+        return None
+    levels = [[]]
+    for piece in BRACES.split(text):
+        if piece == "{{":
+            levels.append([])
+        elif piece == "}}" and len(levels) > 1:
+            levels.pop()
+        else:
+            levels[-1].append(piece)
+    return "{{".join("".join(level) for level in levels)
+
+
 def _unlink(value: str) -> str:
     return LINK.sub(lambda m: m.group(2) if m.group(2) is not None else m.group(1), value)
 
@@ -70,3 +77,8 @@ def infobox_properties(text: str | None) -> dict[str, str] | None:
 @F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
 def infobox_udf(texts: pd.Series) -> pd.Series:
     return texts.map(infobox_properties)
+
+
+@F.pandas_udf(T.StringType())
+def drop_templates_udf(texts: pd.Series) -> pd.Series:
+    return texts.map(drop_templates)

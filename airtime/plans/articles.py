@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtime.functions.wikitext import infobox_udf
+from airtime.functions.wikitext import drop_templates_udf, infobox_udf
 from airtime.operators.joins import broadcast_if_small
 from airtime.operators.ranking import top_n_per_group
 from airtime.plans.enrichment import series_keys
@@ -56,14 +56,13 @@ def article_infobox(articles: DataFrame) -> DataFrame:
     return pages.select("page_id", "title", infobox_udf("text").alias("PROPS"))
 
 
-def article_plain_text(articles: DataFrame, depth: int = 4) -> DataFrame:
-    """Article text without wiki markup: references, templates (to ``depth``
-    nesting levels), links (their labels kept), emphasis, marks and tags."""
+def article_plain_text(articles: DataFrame) -> DataFrame:
+    """Article text without wiki markup: references, templates, links (their
+    labels kept), emphasis, marks and tags."""
     t = F.col("text")
     t = F.regexp_replace(t, r"(?is)<ref[^>]*/>", "")
     t = F.regexp_replace(t, r"(?is)<ref[^>]*>.*?</ref>", "")
-    for _ in range(depth):
-        t = F.regexp_replace(t, r"\{\{[^{}]*\}\}", "")
+    t = drop_templates_udf(t)
     t = F.regexp_replace(t, r"\[\[(?i:category):[^\]]*\]\]", "")
     t = F.regexp_replace(t, r"\[\[[^\[\]|]*\|([^\[\]]*)\]\]", "$1")
     t = F.regexp_replace(t, r"\[\[([^\[\]]*)\]\]", "$1")
@@ -96,8 +95,30 @@ def page_links(pages: DataFrame) -> DataFrame:
         "page_id", (F.col("pos") + 1).cast("int").alias("POSITION"), "HREF")
 
 
-def resolve_articles(keys: DataFrame, articles: DataFrame, candidates: int = 5) -> DataFrame:
-    """Page for each series key: EXACT, TV_SERIES, up to five CANDIDATEs, or MISS."""
+def shared_words(keys: DataFrame, pages: DataFrame, n: int, common: int) -> DataFrame:
+    """(MASTER_KEY, page_id, title, _shared): pages that share words with a key, the n best ones among them.
+
+    Words in more than ``common`` titles never meet all their pages.  Of the pages
+    that hold the same such words only the first n by title and id can be among a
+    key's n best, unless they share a rarer word too, and those are found by it.
+    """
+    words = lambda c: F.array_distinct(F.regexp_extract_all(c, F.lit(WORD), 0))
+    wanted = keys.select("MASTER_KEY", words("MASTER_KEY").alias("_k")).select("MASTER_KEY", "_k", F.explode("_k").alias("w"))
+    listed = pages.select("page_id", "title", words("_lt").alias("_p")).select("page_id", "title", "_p", F.explode("_p").alias("w"))
+    frequent = listed.groupBy("w").agg((F.count(F.lit(1)) > common).alias("_common"))
+    marked = listed.join(frequent, "w")
+    alike = marked.where("_common").groupBy("page_id", "title").agg(F.sort_array(F.collect_list("w")).alias("_p"))
+    first = top_n_per_group(alike, ["_p"], [F.col("title").asc(), F.col("page_id").asc()], n, "_i").select(
+        "page_id", "title", "_p", F.explode("_p").alias("w"))
+    met = wanted.join(marked.where("NOT _common").select(first.columns).unionByName(first), "w")
+    return met.groupBy("MASTER_KEY", "page_id", "title").agg(F.max(F.size(F.array_intersect("_k", "_p"))).alias("_shared"))
+
+
+def resolve_articles(keys: DataFrame, articles: DataFrame, candidates: int = 5, common: int = 1000) -> DataFrame:
+    """Page for each series key: EXACT, TV_SERIES, up to five CANDIDATEs, or MISS.
+
+    ``common`` is the number of page titles beyond which a word counts as common; it changes no result.
+    """
     pages = unique_pages(articles).where(~F.col("is_disambiguation")).select(
         "page_id", "title", F.lower(F.col("title")).alias("_lt"))
     first = [F.col("title").asc(), F.col("page_id").asc()]
@@ -110,12 +131,7 @@ def resolve_articles(keys: DataFrame, articles: DataFrame, candidates: int = 5)
         ["MASTER_KEY"], first, 1, "RANK").select(
         "MASTER_KEY", F.lit("TV_SERIES").alias("MATCH_TYPE"), "RANK", "page_id", "title")
     rest = rest.join(tv, "MASTER_KEY", "left_anti")
-    key_words = rest.select("MASTER_KEY", F.explode(F.array_distinct(
-        F.regexp_extract_all("MASTER_KEY", F.lit(WORD), 0))).alias("w"))
-    page_words = pages.select("page_id", "title", F.explode(F.array_distinct(
-        F.regexp_extract_all("_lt", F.lit(WORD), 0))).alias("w"))
-    shared = (key_words.join(page_words, "w").groupBy("MASTER_KEY", "page_id", "title")
-              .agg(F.count(F.lit(1)).alias("_shared")))
+    shared = shared_words(rest, pages, candidates, common)
     cand = top_n_per_group(shared, ["MASTER_KEY"], [F.col("_shared").desc(), *first], candidates,
                            "RANK").select("MASTER_KEY", F.lit("CANDIDATE").alias("MATCH_TYPE"),
                                           "RANK", "page_id", "title")

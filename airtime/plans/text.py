@@ -119,6 +119,44 @@ SUFFIX_RULES = [("sses", "ss", 2), ("xes", "x", 2), ("ches", "ch", 2), ("shes",
                 ("s", "", 3)]
 
 
+# Past forms and participles of common irregular English verbs, and the base form.
+IRREGULAR_VERBS = {
+    "was": "be", "were": "be", "been": "be", "began": "begin", "begun": "begin", "broke": "break", "broken": "break",
+    "brought": "bring", "built": "build", "bought": "buy", "caught": "catch", "chose": "choose", "chosen": "choose",
+    "came": "come", "did": "do", "done": "do", "drew": "draw", "drawn": "draw", "drove": "drive", "driven": "drive",
+    "fell": "fall", "fallen": "fall", "felt": "feel", "fought": "fight", "found": "find", "gave": "give", "given": "give",
+    "went": "go", "gone": "go", "grew": "grow", "grown": "grow", "had": "have", "has": "have", "heard": "hear", "held": "hold",
+    "kept": "keep", "knew": "know", "known": "know", "led": "lead", "left": "leave", "lost": "lose", "made": "make",
+    "met": "meet", "paid": "pay", "ran": "run", "said": "say", "saw": "see", "seen": "see", "sold": "sell", "sent": "send",
+    "shot": "shoot", "spoke": "speak", "spoken": "speak", "spent": "spend", "stood": "stand", "took": "take", "taken": "take",
+    "taught": "teach", "told": "tell", "thought": "think", "won": "win", "wrote": "write", "written": "write"}
+
+
+def verb_lemmas(tokens: DataFrame) -> DataFrame:
+    """(TERM, LEMMA): verb forms of the corpus and their base forms, learnt from its word families.
+
+    A form in -ing or -ed leads to a base (making: make, stopped: stop, carried: carry)
+    when that base is a term of the corpus too; of several, the most frequent one
+    counts.  A form in -s leads only to bases that have such a form.
+    """
+    counts = tokens.select(F.explode("TOKENS").alias("TERM")).groupBy("TERM").agg(F.count(F.lit(1)).alias("N"))
+    base = lambda pattern, instead="$1": F.when(F.col("TERM").rlike(pattern), F.regexp_replace("TERM", pattern, instead))
+    bases = counts.withColumnsRenamed({"TERM": "LEMMA"}).where(F.col("LEMMA").rlike("[aeiouy]") & (F.length("LEMMA") > 2))
+
+    def known(*candidates) -> DataFrame:
+        proposed = counts.select("TERM", F.explode(F.array_compact(F.array(*candidates))).alias("LEMMA"))
+        return proposed.join(bases, "LEMMA")
+
+    ending = "(?:ing|ed)$"
+    families = known(base(f"^(.+){ending}"), base(f"^(.+){ending}", "$1e"), base(f"^(.*([b-df-hj-np-tv-z]))\\2{ending}"),
+                     base("^(.+)ied$", "$1y"))
+    thirds = known(base("^(.+)s$"), base("^(.+)es$"), base("^(.+)ies$", "$1y")).join(families.select("LEMMA").distinct(), "LEMMA", "left_semi")
+    learnt = families.unionByName(thirds).groupBy("TERM").agg(F.max_by("LEMMA", F.struct("N", "LEMMA")).alias("LEMMA"))
+    fixed = F.create_map(*[F.lit(x) for pair in IRREGULAR_VERBS.items() for x in pair])
+    irregular = counts.select("TERM", fixed[F.col("TERM")].alias("LEMMA")).where("LEMMA IS NOT NULL")
+    return irregular.unionByName(learnt.where(~F.col("TERM").isin(*IRREGULAR_VERBS)))
+
+
 def normalize_terms(tokens: DataFrame, lemmas: DataFrame | None = None,
                     rules=SUFFIX_RULES) -> DataFrame:
     """Fold tokens to a base form: lemma-table lookup, then suffix rules on what it gives.
@@ -233,7 +271,9 @@ def run_mask_terms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_normalize_terms(spark: SparkSession, root: str) -> DataFrame:
-    return normalize_terms(tokens_from_tables(Tables(spark, root)))
+    from airtime.session import cut_lineage
+    tokens = cut_lineage(tokens_from_tables(Tables(spark, root)))
+    return normalize_terms(tokens, verb_lemmas(tokens))
 
 
 def run_filter_word_class(spark: SparkSession, root: str) -> DataFrame:

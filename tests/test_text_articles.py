@@ -1,5 +1,6 @@
 import json
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -166,3 +167,37 @@ def test_preference_features_keeps_rows(spark, sf001):
     from airtime.plans.preference import run_preference_score
     out = en.run_preference_features(spark, sf001)
     assert out.count() == run_preference_score(spark, sf001).count()
+
+
+def test_templates_are_removed_at_any_depth(spark):
+    deep = "{{a|" * 30 + "x" + "}}" * 30
+    texts = [f"'''Start''' {deep}end", "one {{open [[Page|label]]", "two }} left", "{{a {b} c}}kept<ref name=x>r</ref>", None, ""]
+    rows = spark.createDataFrame([(i, "t", t) for i, t in enumerate(texts)], "page_id bigint, title string, text string")
+    got = {r.page_id: r.PLAIN_TEXT for r in ar.article_plain_text(rows).collect()}
+    assert got == {0: "Start end", 1: "one {{open label", 2: "two }} left", 3: "kept", 4: None, 5: ""}
+
+
+def test_common_words_give_the_same_candidates(spark):
+    rng = random.Random(5)
+    word = lambda: f"w{min(int(rng.expovariate(0.4)), 12)}"
+    titles = [" ".join(word() for _ in range(rng.randrange(1, 6))) + f" p{i % 90}" for i in range(150)]
+    pages = spark.createDataFrame([(i, t, "made up for the test") for i, t in enumerate(titles)], "page_id bigint, title string, text string")
+    keys = sorted({" ".join(word() for _ in range(4)) for _ in range(30)} | {"absent"})
+    want = set()
+    for key in keys:
+        shared = sorted((-len(set(key.split()) & set(t.split())), t, i) for i, t in enumerate(titles))
+        best = [x for x in shared[:5] if x[0]]
+        want |= {(key, "CANDIDATE", rank + 1, x[2]) for rank, x in enumerate(best)} or {(key, "MISS", 1, None)}
+    for common in (0, 3, 40, 1000):
+        got = ar.resolve_articles(spark.createDataFrame([(k,) for k in keys], "MASTER_KEY string"), pages, common=common)
+        assert {(r.MASTER_KEY, r.MATCH_TYPE, r.RANK, r.page_id) for r in got.collect()} == want
+
+
+def test_verb_forms_fold_to_their_base(spark):
+    words = "make making makes stop stopped carry carried carries took news new string evening solve solves solved walks walk thing".split()
+    tokens = spark.createDataFrame([("a", words), ("b", [])], "MASTER_KEY string, TOKENS array<string>")
+    lemmas = {r.TERM: r.LEMMA for r in tx.verb_lemmas(tokens).collect()}
+    assert lemmas == {"making": "make", "makes": "make", "stopped": "stop", "carried": "carry", "carries": "carry", "took": "take",
+                      "solves": "solve", "solved": "solve"}
+    got = {r.MASTER_KEY: r.TOKENS for r in tx.normalize_terms(tokens, tx.verb_lemmas(tokens)).collect()}
+    assert got["b"] == [] and got["a"][:5] == ["make", "make", "make", "stop", "stop"] and len(got["a"]) == len(words)
