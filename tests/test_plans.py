@@ -30,3 +30,12 @@ def test_log_scan_gets_pushed_filters(spark, sf001):
     plan = audience.run_previous_episode_audience(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.split("\n") if "tuning_events.parquet" in line]
     assert scans and all("EVENT_DATE" in line and "PushedFilters" in line for line in scans)
+
+
+@pytest.mark.parametrize("run", [
+    preference.run_viewer_episode_time], ids=lambda run: run.__name__[4:])
+def test_events_are_dealt_out_before_they_are_summed_up(spark, sf001, run):
+    lines = run(spark, sf001)._jdf.queryExecution().executedPlan().toString().split("\n")
+    scan = next(i for i, line in enumerate(lines) if "tuning_events.parquet" in line)
+    dealt = max(i for i in range(scan) if " Exchange " in lines[i])
+    assert not any("Aggregate" in line for line in lines[dealt:scan])
