@@ -2,7 +2,7 @@
 
 import pytest
 
-from airtime.plans import audience, campaigns, catalogue, enrichment, evaluation, preference, viewing
+from airtime.plans import audience, campaigns, catalogue, enrichment, evaluation, preference, reports, viewing
 
 JOBS = [
     preference.run_preference_score, preference.run_top_series_per_viewer,
@@ -33,8 +33,8 @@ def test_log_scan_gets_pushed_filters(spark, sf001):
 
 
 @pytest.mark.parametrize("run", [
-    preference.run_viewer_episode_time, audience.run_series_viewership,
-    viewing.run_quarter_hour_audience], ids=lambda run: run.__name__[4:])
+    preference.run_viewer_episode_time, audience.run_series_viewership, viewing.run_quarter_hour_audience,
+    reports.run_nightly_load_report], ids=lambda run: run.__name__[4:])
 def test_events_are_dealt_out_before_they_are_summed_up(spark, sf001, run):
     lines = run(spark, sf001)._jdf.queryExecution().executedPlan().toString().split("\n")
     scan = next(i for i, line in enumerate(lines) if "tuning_events.parquet" in line)
